@@ -249,3 +249,37 @@ def season_over_season_change(scored: DataFrame, metrics: Sequence[str] = METRIC
 
 def empty_like(spark, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def approx_percentiles_wide(clean: DataFrame, metrics: Sequence[str] = METRIC_NAMES,
+                            group_cols: Sequence[str] = SCOPES[DEFAULT_SCOPE],
+                            grid: int = 200, accuracy: int = 10_000,
+                            prefix: str = "pct_") -> DataFrame:
+    """Approximate average-rank percentiles for very large peer groups.
+
+    Per group and metric one ``percentile_approx`` sketch gives ``grid + 1`` quantiles
+    (rank error at most ``n / accuracy``). A value's share of values below it, and of
+    values at most it, is read off the quantile grid to within ``1 / (2 grid)``; the
+    percentile is then ``(1/n + below_share + at_most_share) / 2 * 100``, clamped to
+    (0, 100]. With the defaults the error is at most about 0.26 percentage points.
+    One aggregation and one join on the group: no per-row ranking.
+    """
+    group_cols = list(group_cols)
+    probs = [i / grid for i in range(grid + 1)]
+    aggs = []
+    for m in metrics:
+        aggs.append(F.percentile_approx(F.col(m), probs, accuracy).alias(f"_q_{m}"))
+        aggs.append(F.count(F.col(m)).alias(f"_n_{m}"))
+    sketches = clean.groupBy(*group_cols).agg(*aggs)
+    left, right = clean.alias("r"), sketches.alias("s")
+    joined = left.join(right, null_safe_join_condition(left, right, group_cols), "left")
+    outs = []
+    for m in metrics:
+        x, q, n = F.col(f"r.{m}"), F.col(f"s._q_{m}"), F.col(f"s._n_{m}")
+        below = (F.size(F.filter(q, lambda v: v < x)) - F.lit(0.5)) / F.lit(grid)
+        at_most = (F.size(F.filter(q, lambda v: v <= x)) - F.lit(0.5)) / F.lit(grid)
+        below = F.least(F.greatest(below, F.lit(0.0)), F.lit(1.0))
+        at_most = F.least(F.greatest(at_most, F.lit(0.0)), F.lit(1.0))
+        pct = (F.lit(1.0) / n + below + at_most) / F.lit(2) * F.lit(100)
+        outs.append(F.when(x.isNotNull(), F.least(pct, F.lit(100.0))).alias(f"{prefix}{m}"))
+    return joined.select(*[F.col(f"r.{c}") for c in clean.columns], *outs)

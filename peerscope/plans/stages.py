@@ -118,3 +118,15 @@ def score_columns(config: RoleConfig) -> list[str]:
 
 
 NATURAL_KEY = KEY
+
+
+def similarity_inputs(scored: DataFrame, config: RoleConfig):
+    """Pool features, imputed and scaled long rows, and per-row vectors for each role."""
+    from peerscope.operators.similarity import (
+        FeatureSpace, median_impute, pool_features, robust_scale, role_vectors)
+    space = FeatureSpace.from_specs(config.specs)
+    pool = pool_features(scored, space)
+    filled = median_impute(pool)
+    scaled = robust_scale(filled)
+    vectors = role_vectors(scaled, space)
+    return space, pool, filled, scaled, vectors
