@@ -95,6 +95,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def table_location(spark: SparkSession, root: str, name: str) -> str:
+    """``<root>/<name>.parquet`` (a file or a dataset folder) when present, else the
+    files landed one by one as ``<root>/<name>-*.parquet``."""
+    single = table_path(root, name)
+    if path_exists(spark, single):
+        return single
+    return f"{root.rstrip('/')}/{name}-*.parquet"
+
+
 def _same_type(found: T.DataType, declared: T.DataType) -> bool:
     if isinstance(declared, T.TimestampType):
         # Parquet written without a time zone reads as TIMESTAMP_NTZ; the wall-clock
@@ -134,7 +150,7 @@ def read_stat_table(spark: SparkSession, root: str, name: str,
     """
     if name not in STAT_SCHEMAS:
         raise KeyError(f"unknown stat table {name!r}")
-    path = table_path(root, name)
+    path = table_location(spark, root, name)
     declared = STAT_SCHEMAS[name]
     if validate:
         check_schema(spark.read.parquet(path).schema, declared, path)
@@ -153,8 +169,10 @@ def read_stat_bundle(spark: SparkSession, root: str, tables: Sequence[str] = STA
 
 
 def read_role_specs(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(ROLE_SPECS_SCHEMA).parquet(table_path(root, "role_specs"))
+    path = table_location(spark, root, "role_specs")
+    return spark.read.schema(ROLE_SPECS_SCHEMA).parquet(path)
 
 
 def read_metric_aliases(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(METRIC_ALIASES_SCHEMA).parquet(table_path(root, "metric_aliases"))
+    path = table_location(spark, root, "metric_aliases")
+    return spark.read.schema(METRIC_ALIASES_SCHEMA).parquet(path)
