@@ -111,7 +111,7 @@ def land_stat_bundle(spark: SparkSession, root: str, leagues: Sequence[str] | No
     for name, df in read_stat_bundle(spark, root, STAT_TABLES, leagues, seasons).items():
         path = f"{out}/{name}"
         sinks.write_parquet(df, path, ("league", "season"))
-        written = spark.read.parquet(path)
+        written = sinks.read_parquet(spark, path, df.schema)
         reports.append(quality.landed_partition_report(name, written))
     result = reports[0]
     for r in reports[1:]:

@@ -39,9 +39,16 @@ def write_and_read_parquet(df: DataFrame, path: str, partition_by: Sequence[str]
     recomputing the plan.
     """
     write_parquet(df, path, partition_by)
-    back = df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path)
-    return back.select(*df.columns)
+    return read_parquet(df.sparkSession, path, df.schema)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table written by ``write_parquet`` with its schema.
+
+    The schema also types the partition columns, so a partition value such as season
+    ``0809`` stays text instead of being inferred as a number.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
