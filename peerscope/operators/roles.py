@@ -43,9 +43,15 @@ def _bounded_rows(df: DataFrame, what: str) -> list:
 
 
 def load_role_specs(role_specs: DataFrame) -> list[RoleSpec]:
-    """Role specs in ``role_id`` order (a small configuration table)."""
+    """Role specs in the table's row order (a small configuration table).
+
+    Score columns and role lists follow this order. When the table carries a
+    ``_row`` ordinal (see ``read_role_specs``) rows are taken in that order.
+    """
+    if "_row" in role_specs.columns:
+        role_specs = role_specs.orderBy("_row")
     specs = []
-    for r in sorted(_bounded_rows(role_specs, "role_specs"), key=lambda r: r["role_id"]):
+    for r in _bounded_rows(role_specs, "role_specs"):
         specs.append(RoleSpec(
             role_id=r["role_id"], role_name=r["role_name"], position_bucket=r["position_bucket"],
             must_have=tuple((m["metric"], float(m["min_value"])) for m in (r["must_have"] or [])),
@@ -66,7 +72,8 @@ def load_metric_aliases(metric_aliases: DataFrame) -> dict[str, str]:
 
 
 def ordered_role_specs(specs: Sequence[RoleSpec]) -> list[RoleSpec]:
-    return sorted(specs, key=lambda s: s.role_id)
+    """Roles in configuration order (the order of the role specs table)."""
+    return list(specs)
 
 
 def score_column(role_id: str) -> str:

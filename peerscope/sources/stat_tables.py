@@ -169,8 +169,11 @@ def read_stat_bundle(spark: SparkSession, root: str, tables: Sequence[str] = STA
 
 
 def read_role_specs(spark: SparkSession, root: str) -> DataFrame:
+    """The role specs with ``_row``, each row's position in the file (roles keep the
+    order in which they are configured)."""
     path = table_location(spark, root, "role_specs")
-    return spark.read.schema(ROLE_SPECS_SCHEMA).parquet(path)
+    return spark.read.schema(ROLE_SPECS_SCHEMA).parquet(path) \
+        .withColumn("_row", F.monotonically_increasing_id())
 
 
 def read_metric_aliases(spark: SparkSession, root: str) -> DataFrame:
