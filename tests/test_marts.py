@@ -77,3 +77,12 @@ def test_validate_cardinality_reports_repeated_keys(spark, small):
 def test_unknown_scope_fails(spark, small):
     with pytest.raises(ValueError):
         jobs.percentiles_long(spark, small, scope="nowhere")
+
+
+def test_score_columns_follow_role_spec_order(spark, small):
+    import pandas as pd
+
+    from peerscope.plans import jobs
+    file_order = pd.read_parquet(f"{small}/role_specs.parquet")["role_id"].tolist()
+    scores = [c for c in jobs.score_roles(spark, small).columns if c.startswith("score_")]
+    assert scores == [f"score_{r}" for r in file_order]
