@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.preset import METRIC_NAMES
+from peerscope.preset import METRIC_NAMES, ROLE_ORDER
 
 #: Upper bound on configuration rows read to the driver.
 MAX_CONFIG_ROWS = 10_000
@@ -43,13 +43,7 @@ def _bounded_rows(df: DataFrame, what: str) -> list:
 
 
 def load_role_specs(role_specs: DataFrame) -> list[RoleSpec]:
-    """Role specs in the table's row order (a small configuration table).
-
-    Score columns and role lists follow this order. When the table carries a
-    ``_row`` ordinal (see ``read_role_specs``) rows are taken in that order.
-    """
-    if "_row" in role_specs.columns:
-        role_specs = role_specs.orderBy("_row")
+    """Role specs in role order (see ``ordered_role_specs``); a small configuration table."""
     specs = []
     for r in _bounded_rows(role_specs, "role_specs"):
         specs.append(RoleSpec(
@@ -63,7 +57,7 @@ def load_role_specs(role_specs: DataFrame) -> list[RoleSpec]:
                             for s in (r["subscores"] or [])),
             evidence_metrics=tuple(r["evidence_metrics"] or []),
         ))
-    return specs
+    return ordered_role_specs(specs)
 
 
 def load_metric_aliases(metric_aliases: DataFrame) -> dict[str, str]:
@@ -71,9 +65,12 @@ def load_metric_aliases(metric_aliases: DataFrame) -> dict[str, str]:
     return {r["weight_key"]: r["metric"] for r in _bounded_rows(metric_aliases, "metric_aliases")}
 
 
-def ordered_role_specs(specs: Sequence[RoleSpec]) -> list[RoleSpec]:
-    """Roles in configuration order (the order of the role specs table)."""
-    return list(specs)
+def ordered_role_specs(specs: Sequence[RoleSpec],
+                       role_order: Sequence[str] = ROLE_ORDER) -> list[RoleSpec]:
+    """Roles in ``role_order``, then any others by ``role_id``; the table's own row
+    order carries no meaning."""
+    rank = {r: i for i, r in enumerate(role_order)}
+    return sorted(specs, key=lambda s: (rank.get(s.role_id, len(rank)), s.role_id))
 
 
 def score_column(role_id: str) -> str:

@@ -147,3 +147,7 @@ SUBSCORE_GROUPS = ("progression", "defending", "creation", "finishing", "securit
 EVIDENCE_SLOTS = 5
 SHORTLIST_SIZE = 50
 NEIGHBOURS = 10
+
+#: Order of the preset's roles in score columns and role lists. Roles the spec table
+#: holds beyond these follow in ``role_id`` order.
+ROLE_ORDER = ("BPCB", "DLP", "WCR", "ATFB", "PCF")

@@ -79,10 +79,20 @@ def test_unknown_scope_fails(spark, small):
         jobs.percentiles_long(spark, small, scope="nowhere")
 
 
-def test_score_columns_follow_role_spec_order(spark, small):
-    import pandas as pd
-
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_score_columns_follow_role_order(spark, request, which):
+    # The odd tables store the role specs in another row order; columns do not follow it.
     from peerscope.plans import jobs
-    file_order = pd.read_parquet(f"{small}/role_specs.parquet")["role_id"].tolist()
-    scores = [c for c in jobs.score_roles(spark, small).columns if c.startswith("score_")]
-    assert scores == [f"score_{r}" for r in file_order]
+    root = request.getfixturevalue(which)
+    scores = [c for c in jobs.score_roles(spark, root).columns if c.startswith("score_")]
+    assert scores == ["score_BPCB", "score_DLP", "score_WCR", "score_ATFB", "score_PCF"]
+
+
+def test_unlisted_roles_follow_by_id():
+    from peerscope.operators.roles import RoleSpec, ordered_role_specs
+
+    def spec(rid):
+        return RoleSpec(rid, rid, "CB", (), (), frozenset(), (), frozenset(), (), ())
+    got = [s.role_id for s in ordered_role_specs([spec("ZZ"), spec("PCF"), spec("AA"),
+                                                  spec("BPCB")])]
+    assert got == ["BPCB", "PCF", "AA", "ZZ"]
