@@ -504,9 +504,10 @@ def cosine_knn(spark: SparkSession, root: str, k: int = NEIGHBOURS) -> DataFrame
 
 
 def approx_comparables_knn(spark: SparkSession, root: str, k: int = NEIGHBOURS,
-                           probes: int = 8) -> DataFrame:
-    """Approximate nearest comparables: only the ``probes`` nearest pivot cells are
-    searched; distances of returned rows are exact."""
+                           probes: int = 16) -> DataFrame:
+    """Approximate nearest comparables: each row searches only the ``probes`` pivot
+    cells nearest to it; distances of returned rows are exact. A pool small enough to
+    have at most ``probes`` cells is searched exactly."""
     _, _, lens, space = _similarity(spark, root)
     nn = knn(_vectors(lens, space), space.width, k, probes=probes)
     return nn.select("role_id", "anchor_pts_id", "comp_pts_id", "distance", "rank")
