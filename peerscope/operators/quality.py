@@ -75,11 +75,20 @@ def repeated_keys(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
 
 
 def coverage_report(standard: DataFrame) -> DataFrame:
-    """Distinct league-season pairs with rows, distinct keys and distinct teams, sorted."""
-    grouped = standard.groupBy("league", "season").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(key_struct(("team", "player", "nation", "born"))).alias("keys"),
-        F.count_distinct("team").alias("teams"))
+    """Distinct league-season pairs with rows, distinct keys and distinct teams, sorted.
+
+    The natural key contains the team, so the counts stack: rows per key, then keys
+    per team, then teams per league-season. Three partial aggregations replace the
+    row-tripling expand that several distinct counts in one aggregate would need.
+    """
+    per_key = standard.groupBy("league", "season", "team", "player", "nation", "born") \
+                      .agg(F.count(F.lit(1)).alias("_rows"))
+    per_team = per_key.groupBy("league", "season", "team") \
+                      .agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_keys"))
+    grouped = per_team.groupBy("league", "season").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.sum("_keys").cast("bigint").alias("keys"),
+        F.count("team").alias("teams"))
     return grouped.orderBy("league", "season")
 
 
