@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,15 +44,30 @@ def rows_by_label(rows: DataFrame, key: str, label: str, per_label: int) -> Data
 def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], bytes]) -> bytes:
     """Run ``fit`` over a bounded sample in one executor task; return the fitted model.
 
-    The sample's rows are sorted by ``doc_id`` first, so a rerun fits the same model.
-    An empty sample still calls ``fit``, with no rows.
+    Rows are told apart by ``doc_id`` and sorted by it, so a rerun fits the same model. An
+    empty sample still calls ``fit``, with no rows.
     """
-    columns = sample.columns
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [b for b in batches if len(b)]
-        rows = pd.concat(parts) if parts else pd.DataFrame(columns=columns)
-        rows = rows.sort_values("doc_id", kind="stable").reset_index(drop=True)
-        yield pd.DataFrame({"model": [fit(rows)]})
-
-    return bytes(sample.coalesce(1).mapInPandas(run, "model binary").first()["model"])
+        if parts:
+            rows = pd.concat(parts).sort_values("doc_id", kind="stable").reset_index(drop=True)
+            yield pd.DataFrame({"model": [fit(rows)]})
+
+    fitted = (sample.dropDuplicates(["doc_id"]).repartition(1)
+              .mapInPandas(run, "model binary").first())
+    return bytes(fitted["model"]) if fitted else fit(pd.DataFrame(columns=sample.columns))
+
+
+def best_cut(score: np.ndarray, label: np.ndarray, false_weight: float = 1.0) -> float:
+    """The score from which a row counts as positive: between the two neighbouring scores where
+    the share of positives missed plus ``false_weight`` times the share of others taken is least."""
+    order = np.argsort(score, kind="stable")
+    ranked, label = score[order], label[order].astype(bool)
+    missed = np.concatenate([[0], np.cumsum(label)]) / max(label.sum(), 1)
+    taken = 1 - np.concatenate([[0], np.cumsum(~label)]) / max((~label).sum(), 1)
+    edges = np.concatenate([[ranked[0] - 1], ranked, [ranked[-1] + 1]])
+    cost = missed + false_weight * taken
+    cost[1:-1][ranked[1:] == ranked[:-1]] = np.inf  # equal scores stay together
+    good = np.flatnonzero(cost <= cost.min() + 1e-12)
+    at = good[np.argmax(edges[good + 1] - edges[good])]
+    return float((edges[at] + edges[at + 1]) / 2)

@@ -94,6 +94,30 @@ def mix_documents(docs: DataFrame, size: Column, weights: tuple[float, ...],
                        .alias("taken"))
 
 
+def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The documents of a mix measured by :func:`word_count`: each row of ``docs`` once for every
+    whole time that ``mixed`` takes it, and cut after the words left over.
+
+    Rows that share an id take what the mix took of them together, shared out evenly. Rows
+    without an id stay once.
+    """
+    taken = mixed.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.floor(F.sum("taken") / F.count("*")).alias("_taken"), F.max("size").alias("_size"))
+    rows = docs.join(taken, "doc_id", "left").where(F.col("_taken").isNull() | (F.col("_taken") > 0))
+    whole = F.floor(F.try_divide("_taken", "_size")).cast("int")
+    left = (F.col("_taken") % F.greatest("_size", F.lit(1))).cast("int")
+    times = F.when(F.col("_taken").isNull(), F.array(F.lit(0))).otherwise(F.concat(
+        F.array_repeat(F.lit(0), whole), F.when(left > 0, F.array(left)).otherwise(F.array().cast("array<int>"))))
+    rows = rows.withColumn("_words", F.explode(times))
+    # Cut before the blanks that follow a word, so that the words kept stand as they stood.
+    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("_words")), "")
+    rows = rows.withColumn("text", F.when(F.col("_words") > 0, cut).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.length("text").cast("long"))
+    return rows.drop("_taken", "_size", "_words")
+
+
 def word_count(text: str = "text") -> Column:
     return F.regexp_count(F.col(text), F.lit(WORD))
 
