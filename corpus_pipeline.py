@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.llm.common import read_table
+from peerscope.llm.common import free_name, read_table
 from peerscope.llm.mixing import mix_documents, mixed_texts, word_count
 from peerscope.llm.packing import pack_documents
 from peerscope.llm.secret_scan import find_secrets, redact
@@ -24,8 +24,9 @@ from peerscope.session import ensure_checkpoint_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity network finds clean."""
-    scored = score_toxicity(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    return scored.where(F.col("toxicity") < 0.5).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    scored = score_toxicity(docs, read_table(spark, sf_dir, "labels"), F.lit(True), column=score)
+    return scored.where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
-    masked = redact(find_secrets(docs))
+    found = free_name(docs, "secrets")
+    masked = redact(find_secrets(docs, column=found), column=found)
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

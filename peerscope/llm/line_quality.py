@@ -168,14 +168,14 @@ def predict_quality(model: dict, texts: list[str | None]) -> np.ndarray:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, training: Column,
-                  per_label: int = PER_LABEL) -> DataFrame:
-    """The columns of ``docs`` and ``quality_score``, from 0 to 1; good from 0.3 on.
+                  per_label: int = PER_LABEL, column: str = "quality_score") -> DataFrame:
+    """The columns of ``docs`` and ``column``, from 0 to 1; good from 0.3 on.
 
     The field is fitted on at most ``per_label`` texts of each label in ``labels`` (``doc_id,
     quality``) that ``training`` selects, chosen by a hash of the id. Scores read texts only. A
     missing text is one empty line, like an empty one; with one label or none to learn from, every
-    score is the share of good texts. Repeated rows stay repeated, and an earlier column named
-    ``quality_score`` is replaced.
+    score is the share of good texts. Repeated rows stay repeated, and an earlier column of that
+    name is replaced.
     """
     chosen = rows_by_label(labels.where(training), "doc_id", "quality", per_label).dropDuplicates(["doc_id"])
     model = docs.sparkSession.sparkContext.broadcast(fit_in_task(
@@ -188,7 +188,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training: Column,
         for texts in batches:
             yield pd.Series(predict_quality(fitted, texts.tolist()))
 
-    return docs.withColumn("quality_score", quality(F.col("text").cast("string")))
+    return docs.withColumn(column, quality(F.col("text").cast("string")))
 
 
 def corpus_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -103,7 +103,8 @@ def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """
     taken = mixed.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.floor(F.sum("taken") / F.count("*")).alias("_taken"), F.max("size").alias("_size"))
-    rows = docs.join(taken, "doc_id", "left").where(F.col("_taken").isNull() | (F.col("_taken") > 0))
+    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id"), F.col("text"))
+    rows = rows.join(taken, "doc_id", "left").where(F.col("_taken").isNull() | (F.col("_taken") > 0))
     whole = F.floor(F.try_divide("_taken", "_size")).cast("int")
     left = (F.col("_taken") % F.greatest("_size", F.lit(1))).cast("int")
     times = F.when(F.col("_taken").isNull(), F.array(F.lit(0))).otherwise(F.concat(
@@ -113,9 +114,8 @@ def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     cut = F.array_join(F.slice(words, F.lit(1), F.col("_words")), "")
     rows = rows.withColumn("text", F.when(F.col("_words") > 0, cut).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    return rows.drop("_taken", "_size", "_words")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return rows.select(*[new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def word_count(text: str = "text") -> Column:

@@ -152,19 +152,21 @@ def least_score(size: Column, cuts: dict[int, float]) -> Column:
     return out
 
 
-def find_secrets(docs: DataFrame, false_share: float = 0.001) -> DataFrame:
-    """The columns of ``docs`` and ``secrets``: all finds as ``array<struct<start, kind, end>>``
+def find_secrets(docs: DataFrame, false_share: float = 0.001, column: str = "secrets") -> DataFrame:
+    """The columns of ``docs`` and ``column``: all finds as ``array<struct<start, kind, end>>``
     in order, in code points, end exclusive; ``kind`` is a place in :data:`KINDS`.
 
     The texts are read twice: once to set the cuts of the randomness tests over the whole
     corpus, once to find. Nothing but score counts is shuffled. A random string that touches a
     known shape is left to that shape. A missing text counts as empty, repeated rows stay
-    repeated, and an earlier column named ``secrets`` is replaced.
+    repeated, and an earlier column of that name is replaced.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    cuts = random_cuts(docs.select(text.alias("text")), false_share)
+    rows = docs.select(F.struct("*").alias("_row"),
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    text = F.col("text")
+    cuts = random_cuts(rows, false_share)
     patterns = {"_assign": ASSIGN, "_access": ACCESS, "_hex": HEX, "_long": CANDIDATE}
-    rows = docs.withColumns({name: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    rows = rows.withColumns({name: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
                              for name, pattern in patterns.items()})
     rows = rows.withColumns({name: matches(text, F.col(name), pattern)
                              for name, pattern in patterns.items()})
@@ -181,8 +183,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.001) -> DataFrame:
     random = spans("_long", lambda x: (
         randomness(x["value"]) >= least_score(F.length(x["value"]), cuts))
         & ~F.exists("_known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
-    return rows.withColumn("secrets", F.array_sort(F.concat("_known", random))).drop(
-        *patterns, "_known")
+    return rows.withColumn("_found", F.array_sort(F.concat("_known", random))).select(
+        *[F.col("_row")[c].alias(c) for c in docs.columns if c != column], F.col("_found").alias(column))
 
 
 def listed(spans: Column) -> Column:
@@ -192,9 +194,9 @@ def listed(spans: Column) -> Column:
         ":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
 
-def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
+def redact(found: DataFrame, mark: str = "[secret]", column: str = "secrets") -> DataFrame:
     """The rows of :func:`find_secrets` with every find in ``text`` replaced by ``mark``, and
-    without ``secrets``. Finds that overlap share one mark; other texts stay as they are."""
+    without ``column``. Finds that overlap share one mark; other texts stay as they are."""
     text = F.col("text")
 
     def add(state: Column, x: Column) -> Column:
@@ -204,9 +206,9 @@ def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
             F.struct(F.greatest(state["at"], x["end"]).alias("at"), state["out"].alias("out")))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("secrets", start, add, lambda state: F.concat(
+    clean = F.aggregate(column, start, add, lambda state: F.concat(
         state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    return found.withColumn("text", F.when(F.size(column) > 0, clean).otherwise(text)).drop(column)
 
 
 def corpus_secrets(spark: SparkSession, root: str) -> DataFrame:
