@@ -41,12 +41,16 @@ def utf8(text: str | None) -> bytes:
 def rows_by_label(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """At most ``per_label`` keys of every label value, the smallest by a hash of the key.
 
-    The choice depends only on the keys, so reruns fit on the same rows.
+    The choice depends only on the keys, so reruns fit on the same rows. A label's rows are
+    first ranked in many parts, so that a frequent label is not sorted in one task.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(F.col(key)), F.col(key))
-    return (rows.select(key, label).where(F.col(label).isNotNull())
-            .withColumn("_n", F.row_number().over(order))
-            .where(F.col("_n") <= per_label).drop("_n"))
+    order = (F.xxhash64(F.col(key)), F.col(key))
+    part = Window.partitionBy(label, F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(256)))
+    chosen = rows.select(key, label).where(F.col(label).isNotNull())
+    for window in (part, Window.partitionBy(label)):
+        rank = F.row_number().over(window.orderBy(*order))
+        chosen = chosen.withColumn("_n", rank).where(F.col("_n") <= per_label).drop("_n")
+    return chosen
 
 
 def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], bytes]) -> bytes:
