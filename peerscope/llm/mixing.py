@@ -16,6 +16,9 @@ from peerscope.session import cut_lineage
 #: Documents of a source that one range of keys holds on average.
 RANGE_ROWS = 1_000
 
+#: Parts in which a source's documents look up its target.
+SALTS = 64
+
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float = 1.0,
                    most_repeats: int = 3) -> DataFrame:
@@ -71,9 +74,11 @@ def mix_documents(docs: DataFrame, size: Column, weights: tuple[float, ...],
         targets.alias("t").join(totals.select("source", "n").alias("c"),
                                 F.col("t.source").eqNullSafe(F.col("c.source")))
         .select(F.xxhash64("t.source").alias("group"), "source_size", "target",
-                F.ceil(F.col("n") / range_rows).alias("ranges")))
+                F.ceil(F.col("n") / range_rows).alias("ranges"),
+                F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     span = F.pmod(F.shiftright("key", 1), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    rows = (sized.withColumn("group", F.xxhash64("source")).join(plan, "group")
+    rows = (sized.withColumn("group", F.xxhash64("source"))
+            .withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int")).join(plan, ["group", "salt"])
             .withColumn("range", F.floor(span * F.col("ranges")))
             .withColumn("at", span))
     before = (Window.partitionBy("group").orderBy("range")
