@@ -188,9 +188,12 @@ class NgramTrie:
         """Node of ``symbol`` after ``context``, or -1; equal questions are asked once."""
         asked, back = np.unique(context * self.symbols + symbol, return_inverse=True)
         context, symbol = asked // self.symbols, asked % self.symbols
-        begin, end = (self.pointers[level - 1].get(context + i) for i in (0, 1))
+        first = np.flatnonzero(np.diff(context, prepend=-1))  # each context is looked up once
+        begin, end = (self.pointers[level - 1].get(context[first] + i) for i in (0, 1))
         inner = self.successors[level - 1]
         base = np.where(begin > 0, inner.get(np.maximum(begin - 1, 0)) + 1, 0)
+        times = np.diff(first, append=len(context))
+        begin, end, base = (np.repeat(x, times) for x in (begin, end, base))
         at = inner.find(base + symbol)
         return np.where((at >= begin) & (at < end), at, -1)[back]
 
