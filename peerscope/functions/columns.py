@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A decimal number as text: optional sign, digits, optional point and digits. No
+#: A decimal number as text: optional sign, digits, and optionally a point and digits. No
 #: thousands separators, exponents, NaN or Infinity.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 # Outer white space in the Unicode sense; Spark's trim() only strips ASCII spaces.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"

@@ -122,13 +122,13 @@ def player_season_clean(base: DataFrame, min_minutes: float | None = MIN_MINUTES
     """Regular outfield player-seasons with exposure, position bucket and metrics.
 
     ``minutes`` and ``age`` are parsed as in ``coerce_numeric`` and kept as whole
-    numbers. Rows below ``min_minutes`` (and NULL minutes) are dropped unless
+    numbers; one too large for that counts as missing. Rows below ``min_minutes`` (and NULL minutes) are dropped unless
     ``min_minutes`` is None; goalkeepers are dropped when ``exclude_goalkeepers``.
     One row per base row, so the natural key stays unique.
     """
     df = base.withColumns({
-        "minutes": parse_decimal_text(minutes_source).cast("bigint"),
-        "age": parse_decimal_text("age").cast("bigint"),
+        "minutes": parse_decimal_text(minutes_source).try_cast("bigint"),
+        "age": parse_decimal_text("age").try_cast("bigint"),
     })
     df = canonical_metrics(df, metrics)
     if min_minutes is not None:

@@ -93,7 +93,8 @@ def coverage_report(standard: DataFrame) -> DataFrame:
 
 
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, NULL count, NaN count (float columns) and NULL share.
+    """Per table and column: rows, NULL count, NaN count (float columns) and NULL share
+    (missing for an empty table).
 
     One global aggregation per table (partial on every task), then unpivoted.
     """
@@ -115,7 +116,7 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                                    per_column.alias("_c"))
                            .select("stat_type", "_c.column_name", "rows", "_c.null_count",
                                    "_c.nan_count",
-                                   (F.col("_c.null_count") / F.col("rows")).alias("null_share")))
+                                   F.try_divide("_c.null_count", "rows").alias("null_share")))
     return _stack(parts)
 
 
@@ -162,7 +163,7 @@ def side_table_coverage(standard: DataFrame, sides: Mapping[str, DataFrame],
 def whole_number_text(c: str) -> Column:
     """Trimmed digits only as a whole number; anything else is NULL."""
     text = F.regexp_replace(F.col(c).cast("string"), r"(?U)^\s+|\s+$", "")
-    return F.when(text.rlike(r"^[0-9]+$"), text.cast("decimal(38,0)").cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def refetch_conflict_report(standard: DataFrame, key: Sequence[str] = KEY,

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from peerscope.preset import METRIC_NAMES, ROLE_ORDER
 
-#: Upper bound on configuration rows read to the driver.
-MAX_CONFIG_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class RoleSpec:
@@ -34,18 +31,10 @@ class RoleSpec:
     evidence_metrics: tuple[str, ...]
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_CONFIG_ROWS} rows; it is meant to be "
-                         "a small configuration table")
-    return rows
-
-
 def load_role_specs(role_specs: DataFrame) -> list[RoleSpec]:
     """Role specs in role order (see ``ordered_role_specs``); a small configuration table."""
     specs = []
-    for r in _bounded_rows(role_specs, "role_specs"):
+    for r in role_specs.collect():
         specs.append(RoleSpec(
             role_id=r["role_id"], role_name=r["role_name"], position_bucket=r["position_bucket"],
             must_have=tuple((m["metric"], float(m["min_value"])) for m in (r["must_have"] or [])),
@@ -62,7 +51,7 @@ def load_role_specs(role_specs: DataFrame) -> list[RoleSpec]:
 
 def load_metric_aliases(metric_aliases: DataFrame) -> dict[str, str]:
     """``{weight_key: metric}`` for weight keys that stand for a metric."""
-    return {r["weight_key"]: r["metric"] for r in _bounded_rows(metric_aliases, "metric_aliases")}
+    return {r["weight_key"]: r["metric"] for r in metric_aliases.collect()}
 
 
 def ordered_role_specs(specs: Sequence[RoleSpec],

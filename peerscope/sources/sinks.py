@@ -58,7 +58,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    # multiLine: values may hold line breaks.
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
+            .option("multiLine", "true").csv(path))
 
 
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:

@@ -90,11 +90,6 @@ class SchemaMismatch(ValueError):
     """A landed file's columns or types differ from the declared schema."""
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root`` (``<root>/<name>.parquet``)."""
-    return f"{root.rstrip('/')}/{name}.parquet"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -102,13 +97,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def table_location(spark: SparkSession, root: str, name: str) -> str:
-    """``<root>/<name>.parquet`` (a file or a dataset folder) when present, else the
-    files landed one by one as ``<root>/<name>-*.parquet``."""
-    single = table_path(root, name)
-    if path_exists(spark, single):
-        return single
-    return f"{root.rstrip('/')}/{name}-*.parquet"
+def table_location(root: str, name: str) -> str:
+    """Pattern for everything that landed for table ``name``: ``<name>.parquet`` (a file or
+    a folder of part files) and parts landed beside it as ``<name>-*.parquet``. Batch
+    reads and streams both use it, so they see the same rows."""
+    return f"{root.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
 
 
 def _same_type(found: T.DataType, declared: T.DataType) -> bool:
@@ -145,15 +138,15 @@ def read_stat_table(spark: SparkSession, root: str, name: str,
     """Read one landed stat table with its declared schema.
 
     ``leagues`` and ``seasons`` narrow the read; the filter is pushed to the scan.
-    With ``validate`` the file's own schema (footer metadata only, no data read) must
-    match the declared one.
+    With ``validate`` the files' own schemas, merged over all files (footer metadata only,
+    read as a distributed job), must match the declared one.
     """
     if name not in STAT_SCHEMAS:
         raise KeyError(f"unknown stat table {name!r}")
-    path = table_location(spark, root, name)
+    path = table_location(root, name)
     declared = STAT_SCHEMAS[name]
     if validate:
-        check_schema(spark.read.parquet(path).schema, declared, path)
+        check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, declared, path)
     df = spark.read.schema(declared).parquet(path)
     for cond in (_in_list("league", leagues), _in_list("season", seasons)):
         if cond is not None:
@@ -169,10 +162,10 @@ def read_stat_bundle(spark: SparkSession, root: str, tables: Sequence[str] = STA
 
 
 def read_role_specs(spark: SparkSession, root: str) -> DataFrame:
-    path = table_location(spark, root, "role_specs")
+    path = table_location(root, "role_specs")
     return spark.read.schema(ROLE_SPECS_SCHEMA).parquet(path)
 
 
 def read_metric_aliases(spark: SparkSession, root: str) -> DataFrame:
-    path = table_location(spark, root, "metric_aliases")
+    path = table_location(root, "metric_aliases")
     return spark.read.schema(METRIC_ALIASES_SCHEMA).parquet(path)
