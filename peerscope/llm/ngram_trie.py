@@ -162,6 +162,7 @@ def build_trie(levels: list[tuple[np.ndarray, np.ndarray]], symbols: int, added:
         parts = {"to": encode_monotone(starts), "in": encode_monotone(base[parent] + symbol)}
         out |= {f"{name}{k}.{part}": a for name, x in parts.items() for part, a in x.items()}
         out[f"p{k}"] = _quantise(now)
+        out[f"ends{k}"] = np.bincount(symbol, minlength=symbols) > 0
         codes, counts, chance = code, count, now
     return pack_arrays(out)
 
@@ -212,7 +213,9 @@ class NgramTrie:
             node = np.full(len(symbols), -1, dtype=np.int64)
             if not len(rows):
                 break
-            found = self._child(k, context[rows], symbols[rows])
+            found = np.full(len(rows), -1, dtype=np.int64)
+            ends = self.arrays[f"ends{k}"][symbols[rows]]  # others end no n-gram of this length
+            found[ends] = self._child(k, context[rows[ends]], symbols[rows[ends]])
             node[rows] = found
             seen = found >= 0
             out[rows] += np.where(seen, 0.0, SHIFT - back[context[rows]] / STEPS)
