@@ -45,7 +45,7 @@ def rows_by_label(rows: DataFrame, key: str, label: str, per_label: int) -> Data
     first ranked in many parts, so that a frequent label is not sorted in one task.
     """
     order = (F.xxhash64(F.col(key)), F.col(key))
-    part = Window.partitionBy(label, F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(256)))
+    part = Window.partitionBy(label, F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(32)))
     chosen = rows.select(key, label).where(F.col(label).isNotNull())
     for window in (part, Window.partitionBy(label)):
         rank = F.row_number().over(window.orderBy(*order))
