@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peerscope.functions.columns import nan_to_null, parse_decimal_text, per90
+from peerscope.functions.columns import nan_to_null, parse_decimal_text, per90, trim_unicode
 from peerscope.preset import (
     IDENTITY,
     KEY,
@@ -139,6 +139,26 @@ def player_season_clean(base: DataFrame, min_minutes: float | None = MIN_MINUTES
     return df.select(*CLEAN_LEAD, *[m.name for m in metrics])
 
 
+def excluded_players(base: DataFrame, min_minutes: float = MIN_MINUTES,
+                     rules: PositionRules = POSITION_RULES) -> DataFrame:
+    """Merged rows that ``player_season_clean`` leaves out at its defaults, with the first
+    reason that holds: minutes missing, unreadable or too low, or a goalkeeper.
+
+    ``other_minutes`` shows what the playing-time table holds for the same key, so that a
+    player lost to bad text can be recovered.
+    """
+    minutes = parse_decimal_text(MINUTES_SOURCE).try_cast("bigint")
+    rows = classify_position(canonical_metrics(base), "pos", rules)
+    reason = (F.when(F.coalesce(trim_unicode(MINUTES_SOURCE), F.lit("")) == "", "MINUTES_MISSING")
+              .when(minutes.isNull(), "MINUTES_UNREADABLE")
+              .when(minutes < min_minutes, "MINUTES_LOW")
+              .when(~F.coalesce(F.col("position_bucket") != rules.goalkeeper_bucket, F.lit(False)),
+                    "GOALKEEPER"))
+    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        *KEY, "reason", F.col(MINUTES_SOURCE).alias("minutes_text"),
+        nan_to_null("playing_time__playing_time_min").alias("other_minutes"), "position_bucket")
+
+
 def position_bucket_mix(clean: DataFrame) -> DataFrame:
     """Rows per league, season, bucket and reason, with their share of the league-season."""
     counts = clean.groupBy("league", "season", "position_bucket", "position_bucket_reason") \

@@ -20,6 +20,7 @@ from peerscope.operators.clean import (
     position_bucket_mix as bucket_mix,
     transfer_splits as splits,
 )
+from peerscope.operators.clean import excluded_players as excluded
 from peerscope.operators.ids import player_identity_variants as identity_variants
 from peerscope.operators.ids import surrogate_ids as add_ids
 from peerscope.operators.marts import (
@@ -217,6 +218,11 @@ def build_player_season_clean(spark: SparkSession, root: str) -> DataFrame:
     return _publish(clean, spark, "player_season_clean", ("season",))
 
 
+def excluded_players(spark: SparkSession, root: str) -> DataFrame:
+    """Merged rows that the clean stage leaves out, with the reason."""
+    return excluded(stages.player_season_base(spark, root))
+
+
 def position_bucket_mix(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows (goalkeepers kept) per league, season, bucket and reason, with shares."""
     return bucket_mix(stages.clean_rows(spark, root, exclude_goalkeepers=False))

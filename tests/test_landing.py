@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from peerscope.functions.columns import parse_decimal_text
 from peerscope.operators.quality import null_profile, refetch_conflict_report, whole_number_text
+from peerscope.plans import jobs, stages
+from peerscope.preset import KEY
 from peerscope.sources.sinks import csv_round_trip
 from peerscope.sources.stat_tables import SchemaMismatch, read_stat_table
 from peerscope.streaming.ingest import stat_stream
@@ -56,3 +58,21 @@ def test_csv_keeps_line_breaks(spark, tmp_path):
     rows = [("a\nb", 1), ('say "x",\r\nthen', 2), ("plain", None)]
     back = csv_round_trip(spark.createDataFrame(rows, "t string, n int"), str(tmp_path / "out"))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_excluded_and_clean_rows_make_up_the_merged_rows(spark, small):
+    base = stages.player_season_base(spark, small)
+    out = jobs.excluded_players(spark, small).cache()
+    kept = stages.clean_rows(spark, small).select(*KEY)
+    assert kept.unionAll(out.select(*KEY)).exceptAll(base.select(*KEY)).count() == 0
+    assert kept.count() + out.count() == base.count()
+    for r in out.collect():
+        text = (r.minutes_text or "").strip()
+        if r.reason == "MINUTES_MISSING":
+            assert text == ""
+        elif r.reason == "MINUTES_UNREADABLE":
+            assert text and not text.isdigit()
+        elif r.reason == "MINUTES_LOW":
+            assert int(text) < 900
+        else:
+            assert (r.reason, r.position_bucket) == ("GOALKEEPER", "GK") and int(text) >= 900
