@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peerscope.functions.columns import null_safe_join_condition, parse_decimal_text
-from peerscope.operators.conform import dedupe_latest_fetch
-from peerscope.preset import COMBINED_LEAGUE, IDENTITY, KEY
+from peerscope.operators.conform import dedupe_latest_fetch, merge_bundle
+from peerscope.preset import COMBINED_LEAGUE, IDENTITY, KEY, SIDE_TABLE_REPEATS
 
 
 def _stack(parts: Sequence[DataFrame]) -> DataFrame:
@@ -224,3 +224,93 @@ def landed_partition_report(name: str, df: DataFrame, key: Sequence[str] = KEY)
     return grouped.select(F.lit(name).alias("stat_type"), "league", "season", "rows_landed",
                           "distinct_keys",
                           (F.col("rows_landed") - F.col("distinct_keys")).alias("repeated_rows"))
+
+
+def dropped_column_report(tables: Mapping[str, DataFrame], driving: str = "standard",
+                          repeats: Sequence[str] = SIDE_TABLE_REPEATS) -> DataFrame:
+    """How often the columns that the merge drops from side tables differ from those it keeps.
+
+    Per side table and dropped column, over the keys that both tables hold: keys whose two
+    values differ, and keys where only one side has a value. NULL and NaN count as missing.
+    """
+    held = {name: df.withColumn("_held", F.lit(True)) for name, df in tables.items()}
+    merged = merge_bundle(held, driving, repeats=())
+    types = dict(merged.dtypes)
+
+    def present(c: str) -> Column:
+        given = F.col(c).isNotNull()
+        return given & ~F.isnan(F.col(c)) if types[c] in ("double", "float") else given
+
+    aggs, report = [], []
+    for name in tables:
+        if name == driving:
+            continue
+        shared = F.col(f"{name}___held").isNotNull()
+        for column in repeats:
+            dropped, i = f"{name}__{column}", len(report)
+            has_dropped, has_kept = present(dropped), present(column)
+            counts = {"shared_keys": shared,
+                      "differing": shared & has_dropped & has_kept & (F.col(dropped) != F.col(column)),
+                      "only_dropped": shared & has_dropped & ~has_kept,
+                      "only_kept": shared & has_kept & ~has_dropped}
+            aggs += [F.count_if(condition).alias(f"{c}{i}") for c, condition in counts.items()]
+            report.append(F.struct(F.lit(name).alias("stat_type"), F.lit(column).alias("column_name"),
+                                   *[F.col(f"{c}{i}").alias(c) for c in counts]))
+    return merged.agg(*aggs).select(F.inline(F.array(*report)))
+
+
+def _name_words(name: Column) -> Column:
+    words = F.split(F.lower(name), r"(?U)\s+")
+    return F.array_distinct(F.filter(words, lambda w: w != ""))
+
+
+def reconcile_orphan_names(standard: DataFrame, sides: Mapping[str, DataFrame]) -> DataFrame:
+    """For every side-table key that ``standard`` lacks, the player it probably belongs to.
+
+    A candidate shares all other key fields, and one name's words contain the other's, whatever
+    their case and order. If a name contains another, it holds the other's longest word, so names
+    meet on that word instead of all pairs of a team. ``fills_gap`` tells whether the side table
+    lacks a row under the matched key.
+    """
+    fields = [c for c in KEY if c != "player"]
+    orphans = orphan_side_rows(standard, sides).select("stat_type", *KEY)
+    longest = F.array_max(F.transform("_words", lambda w: F.struct(F.length(w), w.alias("w"))))["w"]
+
+    def by_word(df: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
+        named = df.withColumn("_words", _name_words(F.col("player"))).where(F.size("_words") > 0)
+        named = named.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns], "_words",
+                             longest.alias("_longest"))
+        words = F.col("_words").alias(f"{prefix}words")
+        ids = [f"{prefix}{c}" for c in df.columns]
+        return (named.select(*ids, words, F.col("_longest").alias(f"{prefix}word")),
+                named.select(*ids, words, F.explode("_words").alias(f"{prefix}word")))
+
+    orphan_longest, orphan_each = by_word(orphans, "o_")
+    known_longest, known_each = by_word(distinct_keys(standard), "k_")
+    same = F.col("o_word") == F.col("k_word")
+    for c in fields:
+        same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"k_{c}"))
+
+    def contained(inner: str, outer: str) -> Column:
+        return F.size(F.array_except(inner, outer)) == 0
+
+    pairs = orphan_longest.join(known_each, same & contained("o_words", "k_words")).unionByName(
+        orphan_each.join(known_longest, same & contained("k_words", "o_words")))
+    orphan_key = [F.col(f"o_{c}").alias(c) for c in orphans.columns]
+    matches = pairs.select(*orphan_key, F.col("k_player").alias("_match")).distinct() \
+                   .groupBy(*orphans.columns) \
+                   .agg(F.count(F.lit(1)).alias("_matches"), F.min("_match").alias("_match"))
+    found = orphans.join(matches, null_safe_join_condition(orphans, matches, orphans.columns), "left") \
+                   .select(*[orphans[c] for c in orphans.columns],
+                           F.coalesce("_matches", F.lit(0)).cast("bigint").alias("candidates"),
+                           F.when(F.col("_matches") == 1, F.col("_match")).alias("matched_player"))
+    side_keys = _stack([distinct_keys(df).select(F.lit(name).alias("s_stat_type"),
+                                                 *[F.col(c).alias(f"s_{c}") for c in KEY])
+                        for name, df in sides.items()])
+    there = (F.col("stat_type") == F.col("s_stat_type")) & \
+        (F.col("matched_player") == F.col("s_player"))
+    for c in fields:
+        there = there & F.col(c).eqNullSafe(F.col(f"s_{c}"))
+    return found.join(side_keys, there, "left").select(
+        *found.columns,
+        F.when(F.col("matched_player").isNotNull(), F.col("s_stat_type").isNull()).alias("fills_gap"))

@@ -230,3 +230,33 @@ def score_trajectory(unpivoted: DataFrame) -> DataFrame:
     return grouped.select("player_id", "role_id", "seasons_scored", "first_season", "last_season",
                           F.col("_b.v").alias("best_score"), F.col("_b.s").alias("best_season"),
                           F.col("_l.v").alias("latest_score"))
+
+
+def score_breakdown(scored: DataFrame, specs: Sequence[RoleSpec], aliases: Mapping[str, str],
+                    metrics: Sequence[str] = METRIC_NAMES) -> DataFrame:
+    """What each weighted metric adds to a role score: one row per scored row, role and weight key.
+
+    ``share`` is the key's part of the role's usable weights, ``points`` the percentile it
+    counts (turned round for a negative key), and the contributions add up to the score. A key
+    that a role lists twice counts once, with both weights.
+    """
+    per_role = []
+    for spec in ordered_role_specs(specs):
+        weights: dict[tuple[str, str, bool], float] = {}
+        for key, metric, weight, inverted in resolve_weights(spec, aliases, metrics):
+            weights[key, metric, inverted] = weights.get((key, metric, inverted), 0.0) + weight
+        total = sum(weights.values())
+        parts = []
+        for (key, metric, inverted), weight in weights.items():
+            pct = F.col(f"pct_{metric}")
+            parts.append(F.struct(
+                F.lit(spec.role_id).alias("role_id"), F.lit(key).alias("weight_key"),
+                F.lit(metric).alias("metric"), F.lit(weight / total if total else None).cast("double").alias("share"),
+                (F.lit(100.0) - pct if inverted else pct).alias("points")))
+        if parts:
+            per_role.append(F.when(F.col(score_column(spec.role_id)).isNotNull(), F.array(*parts)))
+    exploded = scored.select("player_team_season_id",
+                             F.explode(F.flatten(F.array_compact(F.array(*per_role)))).alias("_p"))
+    return exploded.select("_p.role_id", "player_team_season_id", "_p.weight_key", "_p.metric",
+                           "_p.share", "_p.points",
+                           (F.col("_p.share") * F.col("_p.points")).alias("contribution"))
