@@ -8,12 +8,13 @@ tables also write them under ``output_root(spark)`` (``peerscope.output.dir``, e
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.operators import conform, quality
+from peerscope.functions.columns import trim_unicode
+from peerscope.operators import conform, movement, quality
 from peerscope.operators.clean import (
     canonical_metrics,
     classify_position as classify,
@@ -43,7 +44,7 @@ from peerscope.operators.roles import (
     best_role_fit as best_fit,
     role_eligibility as eligibility,
     role_pool_sizes as pool_sizes,
-    score_column,
+    score_breakdown as breakdown,
     score_trajectory as trajectory,
     team_role_depth as depth,
     unpivot_scores as unpivot,
@@ -169,6 +170,17 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_profile(_tables(spark, root))
 
 
+def dropped_column_report(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that the merge drops from side tables, and how often their values differ."""
+    return quality.dropped_column_report(_tables(spark, root))
+
+
+def reconcile_orphan_names(spark: SparkSession, root: str) -> DataFrame:
+    """The standard player that each lost side-table row seems to belong to."""
+    t = _tables(spark, root)
+    return quality.reconcile_orphan_names(t["standard"], {n: t[n] for n in SIDE_TABLES})
+
+
 def combined_selector_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Combined-selector rows that copy a single-league row of the same player-season."""
     return quality.combined_selector_overlap(read_stat_table(spark, root, "standard"))
@@ -334,6 +346,31 @@ def season_over_season_change(spark: SparkSession, root: str) -> DataFrame:
     return sos_change(scored)
 
 
+def _fact(spark: SparkSession, root: str, config: stages.RoleConfig, **read) -> DataFrame:
+    scored = stages.scored_from_clean(stages.clean_with_ids(spark, root, **read), config)
+    return fact_player_season(scored, config.specs)
+
+
+def score_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """What each weighted metric adds to every role score."""
+    config = stages.role_config(spark, root)
+    return breakdown(_fact(spark, root, config), config.specs, config.aliases)
+
+
+def league_move_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How each metric changes when players move from one league to another."""
+    return movement.league_move_effects(_fact(spark, root, stages.role_config(spark, root)))
+
+
+def shortlist_changes(spark: SparkSession, root: str, previous: str = "2025-06-01 00:00:00",
+                      current: str | None = None, n: int = SHORTLIST_SIZE) -> DataFrame:
+    """Rows that entered or left the shortlists between two points in time (UTC), each seeing
+    only what had been fetched by then; ``None`` sees everything."""
+    config = stages.role_config(spark, root)
+    return movement.shortlist_changes(_fact(spark, root, config, fetched_by=previous),
+                                      _fact(spark, root, config, fetched_by=current), config.specs, n)
+
+
 # ---------------------------------------------------------------------------
 # Marts
 # ---------------------------------------------------------------------------
@@ -465,6 +502,16 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
 # Similarity
 # ---------------------------------------------------------------------------
 
+def _comparables_of(spark: SparkSession, root: str,
+                    chosen: Callable[[DataFrame, stages.RoleConfig], DataFrame]) -> DataFrame:
+    """Comparables of the scored rows that ``chosen`` picks, searched in the whole pools."""
+    config, scored, lens, space = _similarity(spark, root)
+    anchors = cut_lineage(chosen(scored, config).select(row_key().alias("_rk")))
+    vectors = _vectors(lens, space)
+    pairs = reasons(knn(vectors, space.width, NEIGHBOURS, anchors=anchors), vectors, space)
+    return _decorate_pairs(pairs, scored, DEFAULT_SCOPE, DEFAULT_SCOPE).select(*COMPARABLES_COLUMNS)
+
+
 def _similarity(spark: SparkSession, root: str, scope: str = DEFAULT_SCOPE):
     config = stages.role_config(spark, root)
     clean_ids = stages.clean_with_ids(spark, root)
@@ -511,9 +558,8 @@ def cosine_knn(spark: SparkSession, root: str, k: int = NEIGHBOURS) -> DataFrame
 
 def approx_comparables_knn(spark: SparkSession, root: str, k: int = NEIGHBOURS,
                            probes: int = 16) -> DataFrame:
-    """Approximate nearest comparables: each row searches only the ``probes`` pivot
-    cells nearest to it; distances of returned rows are exact. A pool small enough to
-    have at most ``probes`` cells is searched exactly."""
+    """Approximate nearest comparables: each row searches only the ``probes`` cells nearest to
+    it, of about ``sqrt(n)``; distances of returned rows are exact."""
     _, _, lens, space = _similarity(spark, root)
     nn = knn(_vectors(lens, space), space.width, k, probes=probes)
     return nn.select("role_id", "anchor_pts_id", "comp_pts_id", "distance", "rank")
@@ -586,21 +632,27 @@ def featured_player(scored: DataFrame, config) -> str | None:
 def player_comparables_lookup(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
     """Comparables of every scored row of a player, matched on the name ignoring case
     and outer white space. Without a name, the best-scoring player is looked up."""
-    config, scored, lens, space = _similarity(spark, root)
-    if name is None:
-        name = featured_player(scored, config) or ""
-    norm = F.lower(F.regexp_replace(F.col("player"), r"(?U)^\s+|\s+$", ""))
-    wanted = F.lower(F.regexp_replace(F.lit(name), r"(?U)^\s+|\s+$", ""))
-    ids = scored.where(norm == wanted).select(F.col("player_id").alias("anchor_player_id")).distinct()
-    vectors = _vectors(lens, space)
-    pairs = reasons(knn(vectors, space.width, NEIGHBOURS), vectors, space)
-    table = _decorate_pairs(pairs, scored, DEFAULT_SCOPE, DEFAULT_SCOPE).select(*COMPARABLES_COLUMNS)
-    return table.join(ids, "anchor_player_id", "left_semi").select(*COMPARABLES_COLUMNS) \
-                .orderBy("role_id", "anchor_pts_id", "rank")
-
-
-def score_columns(config) -> list[str]:
-    return [score_column(r) for r in config.role_ids]
+    def rows_of_player(scored: DataFrame, config: stages.RoleConfig) -> DataFrame:
+        wanted = name if name is not None else featured_player(scored, config) or ""
+        ids = scored.where(F.lower(trim_unicode("player")) == F.lower(trim_unicode(F.lit(wanted)))) \
+                    .select("player_id").distinct()
+        return scored.join(ids, "player_id", "left_semi")
+
+    return _comparables_of(spark, root, rows_of_player).orderBy("role_id", "anchor_pts_id", "rank")
+
+
+def comparables_for_anchors(spark: SparkSession, root: str,
+                            player_ids: Sequence[str] | None = None) -> DataFrame:
+    """Comparables of the given players in every role they score in, without searching those of
+    anyone else. Without ids, the players of the default shortlists."""
+    def rows_of_players(scored: DataFrame, config: stages.RoleConfig) -> DataFrame:
+        if player_ids is None:
+            ids = top_n(unpivot(scored, config.specs)).select("player_id").distinct()
+        else:
+            ids = spark.createDataFrame([(i,) for i in player_ids], "player_id string")
+        return scored.join(ids, "player_id", "left_semi")
+
+    return _comparables_of(spark, root, rows_of_players)
 
 
 def approx_percentiles_wide(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,8 @@ from peerscope.operators.roles import (
     ordered_role_specs,
     score_column,
     score_roles,
-    unpivot_scores,
 )
-from peerscope.preset import DEFAULT_SCOPE, KEY, METRIC_NAMES, MIN_MINUTES, STAT_TABLES
+from peerscope.preset import DEFAULT_SCOPE, METRIC_NAMES, MIN_MINUTES, STAT_TABLES
 from peerscope.session import cut_lineage
 from peerscope.sources.stat_tables import (
     read_metric_aliases,
@@ -57,9 +57,16 @@ def role_config(spark: SparkSession, root: str) -> RoleConfig:
 
 
 def player_season_base(spark: SparkSession, root: str, leagues: Sequence[str] | None = None,
-                       seasons: Sequence[str] | None = None) -> DataFrame:
-    """All stat tables deduped to their latest fetch and merged onto ``standard``."""
-    return conform.merge_bundle(read_stat_bundle(spark, root, STAT_TABLES, leagues, seasons))
+                       seasons: Sequence[str] | None = None,
+                       fetched_by: str | None = None) -> DataFrame:
+    """All stat tables deduped to their latest fetch and merged onto ``standard``.
+
+    ``fetched_by`` (a UTC time) leaves out later fetches."""
+    tables = read_stat_bundle(spark, root, STAT_TABLES, leagues, seasons)
+    if fetched_by is not None:
+        until = datetime.fromisoformat(fetched_by).replace(tzinfo=timezone.utc)
+        tables = {t: df.where(F.col("fetched_at") <= F.lit(until)) for t, df in tables.items()}
+    return conform.merge_bundle(tables)
 
 
 def clean_rows(spark: SparkSession, root: str, min_minutes: float | None = MIN_MINUTES,
@@ -93,15 +100,6 @@ def player_season_scored(spark: SparkSession, root: str, config: RoleConfig | No
     return cut_lineage(scored) if materialize else scored
 
 
-def scores_long(scored: DataFrame, config: RoleConfig) -> DataFrame:
-    return unpivot_scores(scored, config.specs)
-
-
-def percentile_fact(spark: SparkSession, root: str, clean_ids: DataFrame | None = None) -> DataFrame:
-    clean_ids = clean_ids if clean_ids is not None else clean_with_ids(spark, root)
-    return fact_percentiles(clean_ids)
-
-
 def scored_for_scope(scored: DataFrame, clean_ids: DataFrame, scope: str) -> DataFrame:
     """Scored rows with the percentile columns of ``scope`` (scores unchanged)."""
     if scope == DEFAULT_SCOPE:
@@ -115,18 +113,3 @@ def player_ages(scored: DataFrame) -> DataFrame:
 
 def score_columns(config: RoleConfig) -> list[str]:
     return [score_column(r) for r in config.role_ids]
-
-
-NATURAL_KEY = KEY
-
-
-def similarity_inputs(scored: DataFrame, config: RoleConfig):
-    """Pool features, imputed and scaled long rows, and per-row vectors for each role."""
-    from peerscope.operators.similarity import (
-        FeatureSpace, median_impute, pool_features, robust_scale, role_vectors)
-    space = FeatureSpace.from_specs(config.specs)
-    pool = pool_features(scored, space)
-    filled = median_impute(pool)
-    scaled = robust_scale(filled)
-    vectors = role_vectors(scaled, space)
-    return space, pool, filled, scaled, vectors

@@ -133,6 +133,11 @@ MIN_MINUTES = 900
 #: Label of the combined selector that copies rows of the five largest leagues.
 COMBINED_LEAGUE = "Core 5 Leagues Combined"
 
+#: Leagues and seasons of a configured refresh.
+REFRESH_LEAGUES = (COMBINED_LEAGUE, "BRN-Eerste Divisie", "CDR-Superliga", "DUN-Premier Division",
+                   "ELS-Liga Mayor")
+REFRESH_SEASONS = ("2324", "2425")
+
 #: Risk flags: (flag, column, low bound, high bound); a NULL input raises no flag.
 RISK_FLAGS: tuple[tuple[str, str, float | None, float | None], ...] = (
     ("LOW_MINUTES", "minutes", 900, 1200),
