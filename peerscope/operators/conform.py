@@ -152,7 +152,7 @@ def merge_bundle(bundle: Mapping[str, DataFrame], driving: str = "standard",
         raise KeyError(f"the bundle has no driving table {driving!r}")
     parts = []
     for name, df in bundle.items():
-        parts.append(df.select(*key, _row_struct(df, key, ts).alias(f"_t_{name}")))
+        parts.append(df.select(*key, row_struct(df, key, ts).alias(f"_t_{name}")))
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p, allowMissingColumns=True)
@@ -170,7 +170,8 @@ def merge_bundle(bundle: Mapping[str, DataFrame], driving: str = "standard",
     return merged.select(*out)
 
 
-def _row_struct(df: DataFrame, key: Sequence[str], ts: str) -> Column:
+def row_struct(df: DataFrame, key: Sequence[str] = KEY, ts: str = "fetched_at") -> Column:
+    """A row's non-key columns as a struct whose minimum per key is the latest fetch."""
     payload = [c for c in df.columns if c not in key]
     order = _latest_order(ts)
     return F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])

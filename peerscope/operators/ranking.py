@@ -18,7 +18,9 @@ sort a third of the data in one task. ``rank_stats`` instead:
 4. adds, per slice, the total of the same group's earlier partitions (a table of at
    most partitions + groups rows).
 
-The result is exact and every task's work is bounded by its partition's size.
+The result is exact and every task's work is bounded by its partition's size. When rows
+look up their value's rank, a frequent value's rows (and those without a value) are
+spread over many parts, and only the ranks of frequent values are copied to each part.
 """
 
 from __future__ import annotations
@@ -44,15 +46,27 @@ def scope_columns(scope: str, scopes: Mapping[str, Sequence[str]] = SCOPES) -> t
     return tuple(scopes[scope])
 
 
-def rank_stats(values: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """Per distinct (group, value) with a non-NULL value: ``_below`` (values below),
-    ``_le`` (values at most it) and ``_n`` (non-NULL values in the group)."""
-    group_cols = list(group_cols)
+#: Share of all values that makes one (group, value) frequent: there are at most
+#: 1 / FREQUENT_SHARE of them. Rows of each look up their rank in so many parts.
+FREQUENT_SHARE, LOOKUP_PARTS = 1e-3, 256
+
+
+def _value_counts(values: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Rows per distinct (group, value), range-partitioned, with the partition's id."""
     counts = (values.where(F.col(value_col).isNotNull())
                     .groupBy(*group_cols, value_col)
                     .agg(F.count(F.lit(1)).alias("_c")))
-    ranged = cut_lineage(counts.repartitionByRange(*group_cols, value_col)
-                               .withColumn("_pid", F.spark_partition_id()))
+    return cut_lineage(counts.repartitionByRange(*group_cols, value_col)
+                             .withColumn("_pid", F.spark_partition_id()))
+
+
+def rank_stats(values: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Per distinct (group, value) with a non-NULL value: ``_below`` (values below),
+    ``_le`` (values at most it) and ``_n`` (non-NULL values in the group)."""
+    return _running_ranks(_value_counts(values, group_cols, value_col), group_cols, value_col)
+
+
+def _running_ranks(ranged: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     slice_keys = ["_pid", *group_cols]
     running = Window.partitionBy(*slice_keys).orderBy(value_col) \
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -82,12 +96,24 @@ def average_rank_pct(below: Column, le: Column, n: Column) -> Column:
 def attach_rank_pct(rows: DataFrame, group_cols: Sequence[str], value_col: str,
                     out_col: str) -> DataFrame:
     """Add ``out_col``, the average-rank percentile of ``value_col`` within its group."""
-    stats = rank_stats(rows, group_cols, value_col)
-    cond = null_safe_join_condition(rows, stats, group_cols) & \
-        (rows[value_col] == stats[value_col])
-    joined = rows.join(stats, cond, "left")
-    return joined.select(
+    counts = _value_counts(rows, group_cols, value_col)
+    least = FREQUENT_SHARE * (counts.agg(F.sum("_c")).first()[0] or 0)
+    frequent = counts.where(F.col("_c") > least).select(*group_cols, value_col,
+                                                        F.lit(True).alias("_frequent"))
+    same = null_safe_join_condition(rows, frequent, group_cols) & \
+        (rows[value_col] == frequent[value_col])
+    spread = F.pmod(F.xxhash64(*[rows[c] for c in rows.columns]), F.lit(LOOKUP_PARTS)).cast("int")
+    parted = rows.join(F.broadcast(frequent), same, "left").select(
         *[rows[c] for c in rows.columns],
+        F.when(frequent["_frequent"] | rows[value_col].isNull(), spread).otherwise(0).alias("_part"))
+    parts = F.when(F.col("_le") - F.col("_below") > least,
+                   F.sequence(F.lit(0), F.lit(LOOKUP_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    stats = _running_ranks(counts, group_cols, value_col).withColumn("_part", F.explode(parts))
+    cond = null_safe_join_condition(parted, stats, group_cols) & \
+        (parted[value_col] == stats[value_col]) & (parted["_part"] == stats["_part"])
+    joined = parted.join(stats, cond, "left")
+    return joined.select(
+        *[parted[c] for c in rows.columns],
         average_rank_pct(stats["_below"], stats["_le"], stats["_n"]).alias(out_col),
     )
 

@@ -9,6 +9,8 @@ the Parquet scan (and prune partitions when the data is landed partitioned).
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +84,10 @@ ROLE_SPECS_SCHEMA = T.StructType([
     T.StructField("evidence_metrics", T.ArrayType(_S)),
 ])
 
+#: What a column reads as where its file lacks it, in SQL. Landed rows never hold these values.
+_NO_COLUMN = {_S: "'\x01'", _D: "CAST(-1.7976931348623157E308 AS DOUBLE)",
+              _L: "-9223372036854775807L", _TS: "TIMESTAMP '0001-01-01 00:00:00'"}
+
 METRIC_ALIASES_SCHEMA = T.StructType([T.StructField("weight_key", _S),
                                       T.StructField("metric", _S)])
 
@@ -125,6 +131,22 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: column types differ from the declared schema: {bad}")
 
 
+def check_all_columns(spark: SparkSession, declared: T.StructType, path: str) -> None:
+    """Raise ``SchemaMismatch`` if a file under ``path`` lacks a declared column.
+
+    Merged schemas hide that, as other files have the column. So each column gets a default
+    that no row holds, and files are searched for it. Their footers' value ranges rule out whole
+    files, whose rows aren't read."""
+    marked = T.StructType([T.StructField(f.name, f.dataType, True,
+                                         {"EXISTS_DEFAULT": _NO_COLUMN[f.dataType]})
+                           for f in declared.fields])
+    lacks = reduce(or_, [F.col(f.name) == F.expr(_NO_COLUMN[f.dataType]) for f in declared.fields])
+    found = (spark.read.schema(marked).parquet(path).where(lacks)
+             .select("_metadata.file_path").first())
+    if found:
+        raise SchemaMismatch(f"{found.file_path} lacks a declared column")
+
+
 def _in_list(column: str, values: Iterable[str] | None) -> Column | None:
     if values is None:
         return None
@@ -139,7 +161,7 @@ def read_stat_table(spark: SparkSession, root: str, name: str,
 
     ``leagues`` and ``seasons`` narrow the read; the filter is pushed to the scan.
     With ``validate`` the files' own schemas, merged over all files (footer metadata only,
-    read as a distributed job), must match the declared one.
+    read as a distributed job), must match the declared one, and no file may lack a column.
     """
     if name not in STAT_SCHEMAS:
         raise KeyError(f"unknown stat table {name!r}")
@@ -148,6 +170,8 @@ def read_stat_table(spark: SparkSession, root: str, name: str,
     if validate:
         check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, declared, path)
     df = spark.read.schema(declared).parquet(path)
+    if validate and len(df.inputFiles()) > 1:
+        check_all_columns(spark, declared, path)
     for cond in (_in_list("league", leagues), _in_list("season", seasons)):
         if cond is not None:
             df = df.where(cond)

@@ -41,6 +41,17 @@ def test_a_file_with_another_column_fails(spark, small, tmp_path, drifted):
         read_stat_table(spark, str(tmp_path), "standard")
 
 
+@pytest.mark.parametrize("column", ["league", "playing_time_min", "playing_time_mp", "performance_gls", "fetched_at"])
+def test_a_file_without_a_column_fails_wherever_it_sorts(spark, small, tmp_path, column):
+    table = pq.read_table(f"{small}/standard.parquet")
+    for name in ("standard-1.parquet", "standard-2.parquet", "standard-3.parquet"):
+        pq.write_table(table, tmp_path / name)
+    assert read_stat_table(spark, str(tmp_path), "standard").count() == 3 * table.num_rows
+    pq.write_table(table.drop_columns([column]), tmp_path / "standard-3.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_stat_table(spark, str(tmp_path), "standard")
+
+
 def test_numbers_too_large_or_incomplete_are_missing(spark):
     rows = spark.createDataFrame([(t,) for t in ("12", "1.5", ".5", "5.", "9" * 20, "9" * 60)], "t string")
     got = rows.select(parse_decimal_text("t").try_cast("bigint"), whole_number_text("t")).collect()
