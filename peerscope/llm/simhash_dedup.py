@@ -165,7 +165,8 @@ def _compare(bits: int, most: int):
     """Compare the rows of each anchor; rows arrive sorted by anchor.
 
     An anchor with more than ``most`` rows is compared block by block; its rows are also
-    passed on with their block's number, for the comparison of different blocks.
+    passed on with their block's number, for the comparison of different blocks. No block has
+    more than ``most`` rows, so two of them always fit a comparison of twice that size.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(key, prints):
@@ -186,18 +187,18 @@ def _compare(bits: int, most: int):
             key = np.concatenate([key, batch.column(0).to_numpy()])
             prints = np.concatenate([prints, batch.column(1).to_numpy().view(np.uint64)])
             while len(key):
+                first = int(np.searchsorted(key, key[0], "right"))  # where the first group ends
                 last = int(np.searchsorted(key, key[-1]))  # where the open group begins
-                if last:
+                if first > most and (block or not last):
+                    yield links(key[:most], prints[:most])
+                    yield passed_on(key[:most], prints[:most], block)
+                    key, prints, block = key[most:], prints[most:], block + 1
+                elif last:
                     if block:
-                        first = int(np.searchsorted(key, key[0], "right"))
                         yield passed_on(key[:first], prints[:first], block)
                         block = 0
                     yield links(key[:last], prints[:last])
                     key, prints = key[last:], prints[last:]
-                elif len(key) > most:
-                    yield links(key[:most], prints[:most])
-                    yield passed_on(key[:most], prints[:most], block)
-                    key, prints, block = key[most:], prints[most:], block + 1
                 else:
                     break
         if len(key):

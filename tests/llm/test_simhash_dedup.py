@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from peerscope.llm.common import read_table
-from peerscope.llm.simhash_dedup import anchors, near_duplicates, near_links, simhash
+from peerscope.llm.simhash_dedup import _compare, anchors, near_duplicates, near_links, simhash
 
 
 def components(prints, bits):
@@ -75,6 +76,27 @@ def test_links_join_what_brute_force_joins(spark, anchor_rows):
     assert {x: find(x) for x in signed} == want
 
 
+@pytest.mark.parametrize("batch_rows", [33, 50, 1000])
+def test_every_two_rows_of_a_large_anchor_are_compared(batch_rows):
+    def batches(rows, size):
+        for i in range(0, len(rows), size):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows[i:i + size])],
+                                             names=["anchor", "print"])
+
+    rows = [(anchor, 1000 * anchor + i) for anchor in range(5) for i in range(89 + anchor)]
+    blocks = {}
+    for out in _compare(0, 20)(batches(rows, batch_rows)):
+        for r in out.to_pylist():
+            blocks.setdefault((r["anchor"], r["block"]), []).append(r["a"])
+    assert all(len(b) <= 20 for b in blocks.values())
+    if batch_rows < 89:  # else each anchor arrives whole and is compared at once
+        assert sorted(p for b in blocks.values() for p in b) == [p for _, p in rows]
+    pairs = [sorted(b + c) for (x, i), b in blocks.items() for (y, j), c in blocks.items() if x == y and i < j]
+    together = [(n, p) for n, pair in enumerate(pairs) for p in pair]
+    again = [b for b in _compare(0, 41)(batches(together, batch_rows)) if b.column(2).null_count < len(b)]
+    assert not again
+
+
 def test_documents_of_a_table(spark, medium):
     docs = read_table(spark, medium, "documents")
     rows = near_duplicates(docs).collect()
