@@ -155,18 +155,47 @@ def build_trie(levels: list[tuple[np.ndarray, np.ndarray]], symbols: int, added:
         weight = np.clip(np.round((SHIFT - np.log10(back)) * STEPS), 1, 65535)
         out[f"back{k - 1}"] = np.where(children > 0, weight, 0).astype(np.uint16)
         symbol = code % symbols
-        starts = np.concatenate([[0], np.cumsum(children)])
-        last = np.zeros(len(codes), dtype=np.int64)
-        last[children > 0] = symbol[starts[1:][children > 0] - 1] + 1
-        base = np.cumsum(last) - last
-        parts = {"to": encode_monotone(starts), "in": encode_monotone(base[parent] + symbol)}
-        out |= {f"{name}{k}.{part}": a for name, x in parts.items() for part, a in x.items()}
+        out |= _linked(k, parent, symbol, len(codes))
         out[f"p{k}"] = _quantise(now)
         out[f"ends{k}"] = np.bincount(symbol, minlength=symbols) > 0
         codes, counts, chance = code, count, now
     return pack_arrays(out)
 
 
+def _linked(level: int, parent: np.ndarray, symbol: np.ndarray, contexts: int) -> dict[str, np.ndarray]:
+    """The pointers and successors of one level; nodes are sorted by ``parent`` and ``symbol``."""
+    children = np.bincount(parent, minlength=contexts)
+    starts = np.concatenate([[0], np.cumsum(children)])
+    last = np.zeros(contexts, dtype=np.int64)
+    last[children > 0] = symbol[starts[1:][children > 0] - 1] + 1
+    base = np.cumsum(last) - last
+    parts = {"to": encode_monotone(starts), "in": encode_monotone(base[parent] + symbol)}
+    return {f"{name}{level}.{part}": a for name, x in parts.items() for part, a in x.items()}
+
+
+def build_value_trie(grams: list[tuple[np.ndarray, ...]], values: list[np.ndarray]) -> bytes:
+    """Trie with a value for each n-gram. ``grams[k]`` has the n-grams of k + 2 words as that many
+    columns of 64-bit word hashes, ``values[k]`` their values; each context must be listed too."""
+    words = np.unique(np.concatenate([column for level in grams for column in level]))
+    size = len(words)
+    out = {"words": words, "meta": np.array([1 + sum(len(v) > 0 for v in values), size])}
+    codes: list[np.ndarray] = []
+    contexts = size
+    for k, (level, value) in enumerate(zip(grams, values, strict=True), 1):
+        if not len(value):
+            break
+        ids = [np.searchsorted(words, column) for column in level]
+        parent = ids[0]
+        for known, symbol in zip(codes, ids[1:-1], strict=True):
+            parent = np.searchsorted(known, parent * size + symbol)
+        order = np.argsort(code := parent * size + ids[-1])
+        out |= _linked(k, parent[order], ids[-1][order], contexts)
+        out[f"v{k}"] = value[order].astype(np.float32)
+        codes.append(code[order])
+        contexts = len(code)
+    return pack_arrays(out)
+
+
 def _quantise(chance: np.ndarray) -> np.ndarray:
     return np.clip(np.round(-np.log10(np.maximum(chance, 1e-60)) * STEPS), 0, 65535).astype(np.uint16)
 
@@ -221,3 +250,23 @@ class NgramTrie:
             out[rows] += np.where(seen, 0.0, SHIFT - back[context[rows]] / STEPS)
             out[rows[seen]] = chance[found[seen]] / -STEPS
         return out
+
+    def values(self, *columns: np.ndarray) -> np.ndarray:
+        """Sum of the values of each row's n-grams of two words, three and so on, all from the
+        first column on; for a trie made by :func:`build_value_trie`."""
+        words = self.arrays["words"]
+        out = np.zeros(len(columns[0]))
+        rows, node = np.arange(len(out)), None
+        for k, column in enumerate(columns[:self.levels]):
+            at = np.minimum(np.searchsorted(words, column[rows]), len(words) - 1)
+            known = words[at] == column[rows]
+            rows, at = rows[known], at[known]
+            if node is None:
+                node = at
+            elif len(rows):
+                node = self._child(k, node[known], at)
+                rows, node = rows[node >= 0], node[node >= 0]
+                out[rows] += self.arrays[f"v{k}"][node]
+            if not len(rows):
+                break
+        return out
