@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,47 +32,77 @@ PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa
                     ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
 
+#: Token ids that an encoder remembers, and the longest text that it remembers them for.
+REMEMBERED, LONGEST = 1_000_000, 48
+
+
+class ChunkIds(dict):
+    """Token ids of short texts that follow ``lead``, found when first asked for.
+
+    A byte-level pre-tokenizer always cuts between a letter or digit and a punctuation mark, and
+    on both sides of a lone line break. So a new chunk is put together from its word and the rest,
+    and most new chunks need no tokenizer. When it is full, the older half is forgotten.
+    """
+
+    def __init__(self, tokenizer, lead: str, bare: ChunkIds | None = None, most: int = REMEMBERED):
+        super().__init__()
+        self.tokenizer, self.lead, self.most = tokenizer, lead, most
+        self.bare = self if bare is None else bare
+
+    def __missing__(self, chunk: str) -> bytes:
+        word = chunk.rstrip(string.punctuation)
+        head, _, tail = chunk.partition("\n")
+        if word != chunk and word[-1:].isalnum():
+            ids = self[word] + self.bare[chunk[len(word):]]
+        elif head and tail and not head[-1].isspace() and not tail[0].isspace():
+            ids = self[head] + self.bare["\n"] + self.bare[tail]
+        else:
+            ids = encode(self.tokenizer, self.lead + chunk)
+        if len(chunk) <= LONGEST:
+            if len(self) >= self.most:
+                for old in list(islice(self, self.most // 2 + 1)):
+                    del self[old]
+            self[chunk] = ids
+        return ids
+
+
+def encode(tokenizer, text: str) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
 class CachedEncoder:
-    """Token ids of whole texts, remembering the ids of short space-led chunks.
+    """Token ids of whole texts, remembering those of short chunks.
 
-    A byte-level pre-tokenizer never joins a space that is followed by text to what
-    stands before it, so a text can be cut there and encoded chunk by chunk. Texts in
-    which a space stands inside a longer run of white space are encoded whole.
+    The pre-tokenizer never joins a space that is followed by text to what stands before it, so
+    a text can be cut there. Texts in which a space stands inside a longer run of white space,
+    or which hold a special token's text, are encoded whole.
     """
 
-    INSIDE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
+    INSIDE_RUN = r" (?<=\s )(?:\s|\Z)"
 
-    def __init__(self, tokenizer_path: str, remembered: int = 400_000, longest: int = 48):
+    def __init__(self, tokenizer_path: str, most: int = REMEMBERED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
-        self.remembered, self.longest = remembered, longest
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([self.INSIDE_RUN, *special]))
+        self.first = ChunkIds(self.tokenizer, "", most=most)
+        self.spaced = ChunkIds(self.tokenizer, " ", self.first, most)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        if self.INSIDE_RUN.search(text):
-            return self._encode([text])[0]
+        if self.whole.search(text):
+            return encode(self.tokenizer, text)
         first, *rest = text.split(" ")
-        known = self.known
-        chunks = [first, *[" " + x for x in rest]]
-        new = [c for c in dict.fromkeys(chunks) if c not in known]
-        extra = {}
-        if new:
-            if len(known) + len(new) > self.remembered:
-                known.clear()
-                new = list(dict.fromkeys(chunks))
-            for chunk, ids in zip(new, self._encode(new), strict=True):
-                (known if len(chunk) <= self.longest else extra)[chunk] = ids
-        if extra:
-            return b"".join([extra[c] if c in extra else known[c] for c in chunks])
-        return b"".join(map(known.__getitem__, chunks))
+        return self.first[first] + b"".join(map(self.spaced.__getitem__, rest))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_path: str) -> CachedEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return CachedEncoder(tokenizer_path)
 
 
 def binary_pieces(tokens: int, longest: int) -> list[tuple[int, int]]:
@@ -89,7 +122,7 @@ def _cutter(tokenizer_path: str, longest: int,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         rows: list[tuple] = []
         size = 0
         for batch in batches:
@@ -141,8 +174,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write sequences as Parquet with one folder per length bucket."""
-    sequences.write.partitionBy("bucket").parquet(path)
+    """Write sequences as Parquet with one folder per length bucket. Tasks first swap rows, so that
+    a bucket gets few files, and a large one several."""
+    sequences.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
 
 
 def packed_corpus(spark: SparkSession, root: str) -> DataFrame:
