@@ -20,20 +20,25 @@ from peerscope.llm.common import read_table
 TOO_LARGE = float(1 << 27)
 
 
-def squared_distance(vector: Column, centre: list[int]) -> Column:
-    """Squared Euclidean distance of an array of longs to a fixed point."""
-    point = F.expr(f"array({', '.join(f'{x}L' for x in centre)})")
-    squares = F.zip_with(vector, point, lambda x, c: (x - c) * (x - c))
-    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square)
+def distance_part(vector: Column, centre: list[int]) -> Column:
+    """Squared Euclidean distance of an array of longs to a fixed point c, but for the vector's own
+    squares, which are the same for every point: |c|^2 - 2 cx."""
+    point = F.expr(f"array({', '.join(f'{-2 * x}L' for x in centre)})")
+    return F.aggregate(F.zip_with(vector, point, lambda x, c: x * c),
+                       F.lit(sum(x * x for x in centre)).cast("long"), lambda total, part: total + part)
 
 
 def nearest_centre(vector: Column, centres: list[list[int]]) -> Column:
-    """``distance, cluster`` of the nearest centre; of equally near ones the first."""
+    """``part, cluster`` of the nearest centre; of equally near ones the first."""
     return F.array_min(F.array(*[
-        F.struct(squared_distance(vector, c).alias("distance"), F.lit(i).alias("cluster"))
+        F.struct(distance_part(vector, c).alias("part"), F.lit(i).alias("cluster"))
         for i, c in enumerate(centres)]))
 
 
+def _squares(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0).cast("long"), lambda total, x: total + x * x)
+
+
 def _assigned(rows: DataFrame, centres: list[list[int]]) -> DataFrame:
     return rows.withColumn("near", nearest_centre(F.col("vector"), centres))
 
@@ -75,8 +80,9 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, com
         before, centres = centres, _moved(rows, centres)
         if centres == before:
             break
+    distance = F.col("near.part") + _squares(F.col("vector"))
     sums = (_assigned(rows, centres).groupBy("near.cluster")
-            .agg(F.sum(F.col("near.distance").cast("decimal(20,0)"))).collect())
+            .agg(F.sum(distance.cast("decimal(20,0)"))).collect())
     inertia = {cluster: int(total) for cluster, total in sums}
 
     def long(value: int) -> Column:
@@ -87,7 +93,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8, rounds: int = 10, com
 
     names = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centres]
     return _assigned(rows, centres).select(
-        "vec_id", "near.cluster", "near.distance",
+        "vec_id", "near.cluster", distance.alias("distance"),
         of_cluster([long(inertia.get(i, 0)) for i in range(len(centres))]).alias("cluster_inertia"),
         long(sum(inertia.values())).alias("inertia"),
         of_cluster([F.lit(n) for n in names]).alias("centroid_sha256"))
