@@ -64,24 +64,28 @@ def flatten_headers(df: DataFrame, separator: str | None = None) -> DataFrame:
     return df.select(*cols)
 
 
-def dedupe_columns(df: DataFrame) -> tuple[DataFrame, list[tuple[str, int, int]]]:
+def dedupe_columns(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep the first of several columns that share one name.
 
-    Returns the table and a report of the dropped columns as
-    ``(name, kept_position, dropped_position)``. Works by position, so it also
-    handles the ambiguous names a join leaves behind.
+    Returns the table and a report with a row for each column left out: its name, the positions
+    (from 0) of the column kept and of the one dropped, and in how many rows the two differ. Works
+    by position, so it also handles the ambiguous names a join leaves behind.
     """
-    names = df.columns
     first_seen: dict[str, int] = {}
     dropped: list[tuple[str, int, int]] = []
-    for i, name in enumerate(names):
-        if name in first_seen:
+    for i, name in enumerate(df.columns):
+        if first_seen.setdefault(name, i) != i:
             dropped.append((name, first_seen[name], i))
-        else:
-            first_seen[name] = i
-    positional = df.toDF(*[f"_pos{i}" for i in range(len(names))])
+    positional = df.toDF(*[f"_pos{i}" for i in range(len(df.columns))])
     kept = positional.select(*[F.col(f"_pos{i}").alias(n) for n, i in first_seen.items()])
-    return kept, dropped
+    differ = [F.count_if(~F.col(f"_pos{k}").eqNullSafe(F.col(f"_pos{d}"))) for _, k, d in dropped]
+    report = positional.agg(F.array(*[
+        F.struct(F.lit(n).alias("column_name"), F.lit(k).alias("kept_position"),
+                 F.lit(d).alias("dropped_position"), rows.alias("rows_differ"))
+        for (n, k, d), rows in zip(dropped, differ, strict=True)])
+        .cast("array<struct<column_name:string,kept_position:int,dropped_position:int,rows_differ:bigint>>")
+        .alias("_dropped"))
+    return kept, report.select(F.inline("_dropped"))
 
 
 def prefix_columns(df: DataFrame, prefix: str, key: Sequence[str] = KEY,

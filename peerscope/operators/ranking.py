@@ -29,7 +29,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from peerscope.functions.columns import null_safe_join_condition
 from peerscope.preset import DEFAULT_SCOPE, KEY, METRIC_NAMES, SCOPES
@@ -51,11 +50,13 @@ def scope_columns(scope: str, scopes: Mapping[str, Sequence[str]] = SCOPES) -> t
 FREQUENT_SHARE, LOOKUP_PARTS = 1e-3, 256
 
 
-def _value_counts(values: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """Rows per distinct (group, value), range-partitioned, with the partition's id."""
+def _value_counts(values: DataFrame, group_cols: Sequence[str], value_col: str,
+                  held: Column | None = None) -> DataFrame:
+    """Rows per distinct (group, value), range-partitioned, with the partition's id. ``held``
+    says how many rows each row of ``values`` stands for."""
     counts = (values.where(F.col(value_col).isNotNull())
                     .groupBy(*group_cols, value_col)
-                    .agg(F.count(F.lit(1)).alias("_c")))
+                    .agg((F.count(F.lit(1)) if held is None else F.sum(held)).alias("_c")))
     return cut_lineage(counts.repartitionByRange(*group_cols, value_col)
                              .withColumn("_pid", F.spark_partition_id()))
 
@@ -94,9 +95,13 @@ def average_rank_pct(below: Column, le: Column, n: Column) -> Column:
 
 
 def attach_rank_pct(rows: DataFrame, group_cols: Sequence[str], value_col: str,
-                    out_col: str) -> DataFrame:
-    """Add ``out_col``, the average-rank percentile of ``value_col`` within its group."""
-    counts = _value_counts(rows, group_cols, value_col)
+                    out_col: str, among: DataFrame | None = None) -> DataFrame:
+    """Add ``out_col``, the average-rank percentile of ``value_col`` within its group.
+
+    ``among`` holds what to rank among instead of ``rows`` themselves: group and value columns,
+    and ``held``, the rows with that value."""
+    counts = (_value_counts(rows, group_cols, value_col) if among is None
+              else _value_counts(among, group_cols, value_col, F.col("held")))
     least = FREQUENT_SHARE * (counts.agg(F.sum("_c")).first()[0] or 0)
     frequent = counts.where(F.col("_c") > least).select(*group_cols, value_col,
                                                         F.lit(True).alias("_frequent"))
@@ -123,15 +128,29 @@ def _metric_long(df: DataFrame, carry: Sequence[str], metrics: Sequence[str]) ->
              .unpivot(list(carry), list(metrics), "kpi_name", "kpi_value")
 
 
+def value_counts(clean: DataFrame, metrics: Sequence[str] = METRIC_NAMES,
+                 scope_defs: Mapping[str, Sequence[str]] = SCOPES) -> DataFrame:
+    """Rows (``held``) for each metric, value and combination of the scopes' columns.
+
+    Percentiles under every scope can be looked up in this table, for any rows. As it only adds
+    up, a new season's counts join those of the others without counting these again."""
+    cols = list(dict.fromkeys(c for columns in scope_defs.values() for c in columns))
+    return (_metric_long(clean, cols, metrics).where(F.col("kpi_value").isNotNull())
+            .groupBy(*cols, "kpi_name", "kpi_value").agg(F.count(F.lit(1)).alias("held")))
+
+
 def percentiles_long(scored_or_clean: DataFrame, scopes: Sequence[str] = (DEFAULT_SCOPE,),
                      metrics: Sequence[str] = METRIC_NAMES,
                      scope_defs: Mapping[str, Sequence[str]] = SCOPES,
-                     keep_key: bool = False) -> DataFrame:
+                     keep_key: bool = False, counts: DataFrame | None = None) -> DataFrame:
     """One row per input row, metric and scope: value, percentile among the scope's peers.
 
     Input: cleaned rows with surrogate ids. All scopes are ranked in one pass: each
     row is tagged with its peer group under every scope, and the rank statistics run
     once over (scope, group, metric). NULL values are kept with a NULL percentile.
+
+    With ``counts`` (see ``value_counts``) the rows are ranked among the rows counted there, so
+    that a few rows can be looked up without ranking all.
     """
     for s in scopes:
         scope_columns(s, scope_defs)
@@ -150,10 +169,13 @@ def percentiles_long(scored_or_clean: DataFrame, scopes: Sequence[str] = (DEFAUL
                  *[(F.col(c) if c in scope_defs[s] else F.lit(None).cast(dtypes[c])).alias(f"_g_{c}")
                    for c in group_union])
         for s in scopes]))
-    tagged = long.select("*", tags.alias("_scope")).select(
-        *long.columns, "_scope.*")
+
+    def tagged(rows: DataFrame) -> DataFrame:
+        return rows.select("*", tags.alias("_scope")).select(*rows.columns, "_scope.*")
+
     group_cols = ["pct_scope", *[f"_g_{c}" for c in group_union], "kpi_name"]
-    ranked = attach_rank_pct(tagged, group_cols, "kpi_value", "kpi_pct")
+    ranked = attach_rank_pct(tagged(long), group_cols, "kpi_value", "kpi_pct",
+                             None if counts is None else tagged(counts))
     out = list(LONG_COLUMNS) + ([c for c in KEY if c not in LONG_COLUMNS] if keep_key else [])
     return ranked.select(*out)
 
@@ -273,10 +295,6 @@ def season_over_season_change(scored: DataFrame, metrics: Sequence[str] = METRIC
                    .select("player_id", "league", "season", "prev_season", "_d.kpi_name", "_d.delta_pct")
 
 
-def empty_like(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def approx_percentiles_wide(clean: DataFrame, metrics: Sequence[str] = METRIC_NAMES,
                             group_cols: Sequence[str] = SCOPES[DEFAULT_SCOPE],
                             grid: int = 200, accuracy: int = 10_000,

@@ -9,11 +9,12 @@ tables also write them under ``output_root(spark)`` (``peerscope.output.dir``, e
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscope.functions.columns import trim_unicode
+from peerscope.functions.columns import null_safe_join_condition, trim_unicode
 from peerscope.operators import conform, movement, quality
 from peerscope.operators.clean import (
     canonical_metrics,
@@ -36,9 +37,11 @@ from peerscope.operators.ranking import (
     fact_percentiles,
     percentile_thresholds as thresholds,
     percentiles_long as long_percentiles,
+    percentiles_wide as wide_percentiles,
     pivot_percentiles as pivot,
     scope_percentile_spread as spread,
     season_over_season_change as sos_change,
+    value_counts,
 )
 from peerscope.operators.roles import (
     best_role_fit as best_fit,
@@ -148,6 +151,16 @@ def coverage_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.coverage_report(read_stat_table(spark, root, "standard"))
 
 
+def dedupe_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Join passing to standard by natural key, keep the first of the columns that both have and
+    write the table as ``standard_passing``; report the columns left out."""
+    standard, passing = (conform.dedupe_latest_fetch(t) for t in _tables(spark, root, ("standard", "passing")).values())
+    joined = standard.join(passing, null_safe_join_condition(standard, passing, KEY), "left")
+    kept, report = conform.dedupe_columns(joined)
+    _publish(kept, spark, "standard_passing")
+    return report
+
+
 def orphan_side_rows(spark: SparkSession, root: str) -> DataFrame:
     """Side-table keys that no standard row holds (the merge drops them)."""
     t = _tables(spark, root)
@@ -256,8 +269,7 @@ def _scored(spark: SparkSession, root: str):
 
 def percentiles_wide(spark: SparkSession, root: str) -> DataFrame:
     """Default-scope percentile of all twenty metrics for every clean row."""
-    _, scored = _scored(spark, root)
-    return scored.select(*KEY, "position_bucket", *PCT_COLUMNS)
+    return wide_percentiles(stages.clean_with_ids(spark, root)).select(*KEY, "position_bucket", *PCT_COLUMNS)
 
 
 def score_roles(spark: SparkSession, root: str) -> DataFrame:
@@ -377,14 +389,12 @@ def shortlist_changes(spark: SparkSession, root: str, previous: str = "2025-06-0
 
 def build_dim_player(spark: SparkSession, root: str) -> DataFrame:
     """The player dimension, written as ``dim_player``."""
-    _, scored = _scored(spark, root)
-    return _publish(dim_player(scored), spark, "dim_player")
+    return _publish(dim_player(stages.clean_with_ids(spark, root, materialize=False)), spark, "dim_player")
 
 
 def build_dim_team(spark: SparkSession, root: str) -> DataFrame:
     """The team dimension, written as ``dim_team``."""
-    _, scored = _scored(spark, root)
-    return _publish(dim_team(scored), spark, "dim_team")
+    return _publish(dim_team(stages.clean_with_ids(spark, root, materialize=False)), spark, "dim_team")
 
 
 def build_fact_player_season(spark: SparkSession, root: str) -> DataFrame:
@@ -459,17 +469,33 @@ def evidence_strings(spark: SparkSession, root: str) -> DataFrame:
                        *[f"evidence_{i}" for i in range(1, 6)])
 
 
+def shortlists(scored: DataFrame, config: stages.RoleConfig, scopes: Sequence[str],
+               n: int = SHORTLIST_SIZE, counts: DataFrame | None = None) -> DataFrame:
+    """Per scope and role, the top ``n`` rows decorated under the scope's percentiles.
+
+    Percentiles under other scopes than the one of ``scored`` are looked up in ``counts`` (default:
+    counted here) for the shortlisted rows alone.
+    """
+    unpivoted = unpivot(scored, config.specs)
+    chosen = cut_lineage(scored.join(top_n(unpivoted, n).select("player_team_season_id").distinct(),
+                                     "player_team_season_id", "left_semi"))
+    unpivoted, ages = unpivot(chosen, config.specs), stages.player_ages(scored)
+    others = [s for s in scopes if s != DEFAULT_SCOPE]
+    if others:
+        looked_up = cut_lineage(long_percentiles(chosen, others, counts=value_counts(scored) if counts is None else counts))
+    parts = []
+    for scope in scopes:
+        lens = swap_scope(chosen, looked_up, scope) if scope != DEFAULT_SCOPE else chosen
+        pcts = lens.select("player_team_season_id", *METRIC_NAMES, *PCT_COLUMNS)
+        parts.append(fact_shortlist(unpivoted, pcts, ages, config.specs, scope, n))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def shortlist(spark: SparkSession, root: str, scope: str = DEFAULT_SCOPE,
-              n: int = SHORTLIST_SIZE, clean_ids: DataFrame | None = None,
-              scored: DataFrame | None = None, config=None) -> DataFrame:
+              n: int = SHORTLIST_SIZE) -> DataFrame:
     """Per role, the top ``n`` rows decorated under ``scope``'s percentiles."""
-    config = config or stages.role_config(spark, root)
-    clean_ids = clean_ids if clean_ids is not None else stages.clean_with_ids(spark, root)
-    scored = scored if scored is not None else cut_lineage(stages.scored_from_clean(clean_ids, config))
-    lens = stages.scored_for_scope(scored, clean_ids, scope)
-    pcts = lens.select("player_team_season_id", *METRIC_NAMES, *PCT_COLUMNS)
-    return fact_shortlist(unpivot(scored, config.specs), pcts, stages.player_ages(scored),
-                          config.specs, scope, n)
+    config, scored = _scored(spark, root)
+    return shortlists(scored, config, [scope], n)
 
 
 def build_fact_shortlist(spark: SparkSession, root: str, scope: str = DEFAULT_SCOPE,
@@ -482,14 +508,8 @@ def build_fact_shortlist(spark: SparkSession, root: str, scope: str = DEFAULT_SC
 
 def shortlist_all_scopes(spark: SparkSession, root: str, n: int = SHORTLIST_SIZE) -> DataFrame:
     """The shortlists under each of the four scopes, stacked."""
-    config = stages.role_config(spark, root)
-    clean_ids = stages.clean_with_ids(spark, root)
-    scored = cut_lineage(stages.scored_from_clean(clean_ids, config))
-    parts = [shortlist(spark, root, s, n, clean_ids, scored, config) for s in SCOPES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    config, scored = _scored(spark, root)
+    return shortlists(scored, config, list(SCOPES), n)
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -594,15 +614,23 @@ def _decorate_pairs(pairs: DataFrame, scored: DataFrame, scope: str, comparison_
     })
 
 
-def comparables(spark: SparkSession, root: str, scope: str = DEFAULT_SCOPE,
-                comparison_scope: str = DEFAULT_SCOPE, k: int = NEIGHBOURS) -> DataFrame:
-    """For each role and anchor, the ``k`` most similar pool rows with flags and reasons."""
-    _, scored, lens, space = _similarity(spark, root, scope)
+def comparables_in(scored: DataFrame, lens: DataFrame, config: stages.RoleConfig, scope: str,
+                   comparison_scope: str, k: int = NEIGHBOURS) -> DataFrame:
+    """For each role and row of ``lens`` (scored rows with the percentiles to compare by), the ``k``
+    most similar pool rows with flags and reasons."""
+    space = FeatureSpace.from_specs(config.specs)
     vectors = _vectors(lens, space)
     pairs = reasons(knn(vectors, space.width, k), vectors, space)
     return _decorate_pairs(pairs, scored, scope, comparison_scope).select(*COMPARABLES_COLUMNS)
 
 
+def comparables(spark: SparkSession, root: str, scope: str = DEFAULT_SCOPE,
+                comparison_scope: str = DEFAULT_SCOPE, k: int = NEIGHBOURS) -> DataFrame:
+    """For each role and anchor, the ``k`` most similar pool rows with flags and reasons."""
+    config, scored, lens, _ = _similarity(spark, root, scope)
+    return comparables_in(scored, lens, config, scope, comparison_scope, k)
+
+
 def build_fact_comparables(spark: SparkSession, root: str, scope: str = DEFAULT_SCOPE,
                            comparison_scope: str = DEFAULT_SCOPE, k: int = NEIGHBOURS) -> DataFrame:
     """The comparables fact, written as Parquet and exported as CSV."""

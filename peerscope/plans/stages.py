@@ -63,10 +63,17 @@ def player_season_base(spark: SparkSession, root: str, leagues: Sequence[str] |
 
     ``fetched_by`` (a UTC time) leaves out later fetches."""
     tables = read_stat_bundle(spark, root, STAT_TABLES, leagues, seasons)
-    if fetched_by is not None:
-        until = datetime.fromisoformat(fetched_by).replace(tzinfo=timezone.utc)
-        tables = {t: df.where(F.col("fetched_at") <= F.lit(until)) for t, df in tables.items()}
-    return conform.merge_bundle(tables)
+    return conform.merge_bundle({t: fetched_between(df, None, fetched_by) for t, df in tables.items()})
+
+
+def fetched_between(stats: DataFrame, since: str | None, until: str | None) -> DataFrame:
+    """Stat rows fetched after ``since`` and at or before ``until`` (UTC times; None: no bound)."""
+    def time(text: str):
+        return F.lit(datetime.fromisoformat(text).replace(tzinfo=timezone.utc))
+
+    if since is not None:
+        stats = stats.where(F.col("fetched_at") > time(since))
+    return stats if until is None else stats.where(F.col("fetched_at") <= time(until))
 
 
 def clean_rows(spark: SparkSession, root: str, min_minutes: float | None = MIN_MINUTES,

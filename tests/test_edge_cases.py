@@ -44,10 +44,12 @@ def test_dedupe_keeps_latest_then_first_row(spark):
 
 
 def test_dedupe_columns_keeps_first(spark):
-    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int").toDF("a", "b", "a")
+    rows = [(1, 2, 3, 1), (5, 0, 5, None), (None, 0, None, 2)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int").toDF("a", "b", "a", "a")
     kept, dropped = dedupe_columns(df)
-    assert kept.columns == ["a", "b"] and kept.first()["a"] == 1
-    assert dropped == [("a", 0, 2)]
+    assert kept.columns == ["a", "b"] and [r["a"] for r in kept.collect()] == [1, 5, None]
+    assert [tuple(r) for r in dropped.collect()] == [("a", 0, 2, 1), ("a", 0, 3, 2)]
+    assert dedupe_columns(kept)[1].count() == 0
 
 
 def _classify(spark, pos, aerial=None, crosses=None, xa=None, clr=None):

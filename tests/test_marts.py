@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from peerscope.operators.marts import dim_player
 from peerscope.operators.shortlist import SHORTLIST_COLUMNS
-from peerscope.plans import jobs
+from peerscope.plans import jobs, stages
 from peerscope.sources import sinks
 
 
@@ -51,8 +52,43 @@ def test_csv_round_trip_keeps_values(spark, small, scratch):
     table = jobs.shortlist(spark, small)
     back = sinks.csv_round_trip(table, tempfile.mkdtemp(prefix="csv-", dir=scratch) + "/t")
     assert back.count() == table.count()
-    fixed = F.coalesce(F.col("risk_flags"), F.lit(""))
-    assert back.withColumn("risk_flags", fixed).exceptAll(table).count() == 0
+    assert back.exceptAll(table).count() == table.exceptAll(back).count() == 0
+
+
+def test_csv_keeps_empty_and_missing_values_apart(spark, scratch):
+    rows = [("", None, 1.5), (None, "", None), (" a ", '"', float("nan")), (",\n", "\\N", 0.1 + 0.2), ('""', "null", -0.0)]
+    table = spark.createDataFrame(rows, "s string, t string, x double")
+    path = tempfile.mkdtemp(prefix="csv-", dir=scratch) + "/t"
+    assert sorted(map(str, sinks.csv_round_trip(table, path).collect())) == sorted(map(str, table.collect()))
+
+
+def test_a_changed_value_fails_the_export(spark, scratch):
+    table = spark.createDataFrame([(1, "a"), (2, None)], "i int, t string")
+    written = sinks.contents(table)
+    for i, rows in enumerate(([(1, "b"), (2, None)], [(1, None), (2, "a")], [(1, "a"), (2, "")], [(1, "a")])):
+        path = f"{tempfile.mkdtemp(prefix='csv-', dir=scratch)}/{i}"
+        sinks.write_csv(spark.createDataFrame(rows, table.schema), path)
+        with pytest.raises(sinks.ExportMismatch):
+            sinks.check_csv(spark, path, table.schema, written)
+    assert sinks.contents(table.orderBy("t")) == written
+
+
+def test_small_partitions_get_one_file(spark, tmp_path):
+    table = spark.range(3000).withColumn("p", F.col("id") % 4).repartition(50)
+    sinks.write_parquet(table, f"{tmp_path}/t", ("p",))
+    assert [len(list(p.glob("*.parquet"))) for p in (tmp_path / "t").glob("p=*")] == [1] * 4
+
+
+def test_dimensions_need_no_percentiles(spark, small):
+    dims = stages.clean_with_ids(spark, small, materialize=False)
+    plan = dim_player(dims)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "kpi_name" not in plan
+
+
+def test_joined_columns_are_kept_once(spark, small):
+    report = jobs.dedupe_columns(spark, small).collect()
+    assert [r.column_name for r in report] == ["league", "season", "team", "player", "nation", "born", "pos", "age",
+                                               "playing_time_90s", "fetched_at"]
 
 
 def test_export_bundle_reads_back_every_row(spark, small, scratch):
