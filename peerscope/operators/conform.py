@@ -174,6 +174,17 @@ def merge_bundle(bundle: Mapping[str, DataFrame], driving: str = "standard",
     return merged.select(*out)
 
 
+def merge_keyed(bundle: Mapping[str, DataFrame], key: str, driving: str = "standard",
+                repeats: Sequence[str] = SIDE_TABLE_REPEATS) -> DataFrame:
+    """As ``merge_bundle``, for tables that also have one never-missing column ``key`` with the same
+    meaning as the natural key. Tables in buckets by that column are merged without a shuffle."""
+    rows = {name: dedupe_latest_fetch(df, (key,)) for name, df in bundle.items()}
+    merged = rows.pop(driving)
+    for name, df in rows.items():
+        merged = merged.join(prefix_columns(df, name, (key,), (*KEY, *repeats)), key, "left")
+    return merged.drop(key)
+
+
 def row_struct(df: DataFrame, key: Sequence[str] = KEY, ts: str = "fetched_at") -> Column:
     """A row's non-key columns as a struct whose minimum per key is the latest fetch."""
     payload = [c for c in df.columns if c not in key]

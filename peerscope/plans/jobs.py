@@ -83,6 +83,7 @@ from peerscope.preset import (
 )
 from peerscope.session import cut_lineage, output_root
 from peerscope.sources import sinks
+from peerscope.sources.buckets import ROW_KEY, read_buckets, write_buckets
 from peerscope.sources.stat_tables import read_stat_bundle, read_stat_table
 
 PCT_COLUMNS = [f"pct_{m}" for m in METRIC_NAMES]
@@ -124,6 +125,13 @@ def land_stat_bundle(spark: SparkSession, root: str, leagues: Sequence[str] | No
     return result
 
 
+def merge_stat_buckets(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+    """Keep the stat tables in buckets by row key, and merge them from there: one row for each key
+    of standard, without moving rows between tasks. Later merges can start from the buckets."""
+    write_buckets(_tables(spark, root), _out(spark, "buckets"), "stat", buckets)
+    return conform.merge_keyed(read_buckets(spark, "stat", STAT_TABLES), ROW_KEY)
+
+
 def dedupe_latest_fetch(spark: SparkSession, root: str, table: str = "passing") -> DataFrame:
     """One row per natural key of a stat table: its most recent fetch, unchanged."""
     return conform.dedupe_latest_fetch(read_stat_table(spark, root, table))

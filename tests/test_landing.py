@@ -87,3 +87,16 @@ def test_excluded_and_clean_rows_make_up_the_merged_rows(spark, small):
             assert int(text) < 900
         else:
             assert (r.reason, r.position_bucket) == ("GOALKEEPER", "GK") and int(text) >= 900
+
+
+def test_tables_in_buckets_merge_without_a_shuffle(spark, odd):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = jobs.merge_stat_buckets(spark, odd, buckets=4)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and plan.count("SortMergeJoin") == 7
+        plain = stages.player_season_base(spark, odd)
+        assert merged.columns == plain.columns
+        assert merged.exceptAll(plain).count() == plain.exceptAll(merged).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
