@@ -1,10 +1,14 @@
 """Approximate nearest neighbours by largest inner product, with a small-world graph per shard.
 
-Vectors are dealt to shards of bounded size. Each shard builds a hierarchical navigable
-small-world graph: every node has a random top level, and on each level it is linked to near
-nodes that lie in different directions. Neighbour lists are flat arrays, one per level. Queries
-visit every shard in blocks, descending from the top level with a beam of candidates on the
-lowest one, and each query's best finds are merged over the shards.
+Vectors are grouped into bands of nearly equal length, and each band is dealt to shards of bounded
+size. Each shard builds a hierarchical navigable small-world graph over its vectors' directions:
+every node has a random top level, and on each level it is linked to near nodes that lie in
+different directions. Neighbour lists are flat arrays, one per level. Queries search a graph in
+blocks, descending from the top level with a beam of candidates on the lowest one, and what the
+beam holds is ranked by exact inner products.
+
+Queries first visit the longest vectors. No inner product exceeds the two lengths multiplied, so
+after that a query visits only bands that can still beat its last find.
 """
 
 from __future__ import annotations
@@ -28,13 +32,12 @@ LINKS, CANDIDATES, BEAM = 24, 96, 96
 #: Candidates of a query that are followed in one step.
 FOLLOWED = 6
 
+#: Longest over shortest vector of a band.
+BAND = 1.1
+
 
-def lift(vectors: np.ndarray) -> np.ndarray:
-    """Vectors with one more component that makes all lengths equal, so that the nearest point
-    to a query is the one with the largest inner product."""
-    squares = (vectors ** 2).sum(1)
-    rest = np.sqrt(np.maximum(squares.max(initial=0) - squares, 0))
-    return np.hstack([vectors, rest[:, None]]).astype(np.float32)
+def directions(vectors: np.ndarray) -> np.ndarray:
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
 def nearest(points: np.ndarray, most: int) -> np.ndarray:
@@ -147,7 +150,7 @@ def search_graph(points: np.ndarray, graph: dict[str, np.ndarray], queries: np.n
                  beam: int = BEAM) -> np.ndarray:
     """Rows of ``points`` with the largest inner products found, best first (-1: none)."""
     levels = sum(name.startswith("members") for name in graph)
-    queries = np.hstack([queries, np.zeros((len(queries), 1))]).astype(np.float32)
+    queries = queries.astype(np.float32)
     found = []
     for at in range(0, len(queries), 512):
         part = queries[at:at + 512]
@@ -167,12 +170,19 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("first")
     vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
     ids = rows["ids"].to_numpy()
-    graph = build_graph(lift(vectors))
+    graph = build_graph(directions(vectors))
     flat = {k: v.reshape(-1) for k, v in graph.items()}
     flat |= {"vectors": vectors.reshape(-1), "ids": np.concatenate(ids).astype(np.int64),
              "copies": np.array([len(i) for i in ids])}
-    return pd.DataFrame({"size": [rows["size"].iloc[0]], "shard": [rows["shard"].iloc[0]],
-                         "graph": [pack_arrays(flat)]})
+    return rows[SHARD].head(1).assign(graph=[pack_arrays(flat)])
+
+
+def _exact_scores(vectors: np.ndarray, queries: np.ndarray, near: np.ndarray) -> np.ndarray:
+    out = np.full(near.shape, -np.inf)
+    for at in range(0, len(near), 256):
+        part = slice(at, at + 256)
+        out[part] = np.einsum("qd,qnd->qn", queries[part], vectors[np.maximum(near[part], 0)])
+    return np.where(near >= 0, out, -np.inf)
 
 
 def _search(most: int, beam: int):
@@ -185,10 +195,12 @@ def _search(most: int, beam: int):
                  for k, v in flat.items() if k[:5] in ("links", "membe")}
         vectors = flat["vectors"].reshape(count, -1)
         asked = np.stack(queries["embedding"].to_numpy()).astype(np.float64)
-        near = search_graph(lift(vectors), graph, asked, beam)[:, :2 * most + 2]
+        near = search_graph(directions(vectors), graph, asked, beam)
+        score = _exact_scores(vectors, asked, near)
+        order = np.argsort(-score, axis=1, kind="stable")[:, :2 * most + 2]
+        near, score = (np.take_along_axis(x, order, 1) for x in (near, score))
         row, place = np.nonzero(near >= 0)
-        node = near[row, place]
-        score = np.einsum("nd,nd->n", asked[row], vectors[node])
+        node, score = near[row, place], score[row, place]
         copies, starts = flat["copies"][node], (np.cumsum(flat["copies"]) - flat["copies"])[node]
         row, score = np.repeat(row, copies), np.repeat(score, copies)
         within = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
@@ -203,6 +215,31 @@ def _search(most: int, beam: int):
     return run
 
 
+#: A shard: the number of components of its vectors, their band of lengths, and a piece of it.
+SHARD = ["size", "band", "piece"]
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    """``vec_id, embedding, size, length`` of the vectors that take part."""
+    fine = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    return (rows.select(F.col("vec_id").cast("long").alias("vec_id"),
+                        F.col("embedding").cast("array<double>").alias("embedding"))
+            .where(F.col("vec_id").isNotNull() & fine & F.exists("embedding", lambda x: x != 0))
+            .withColumns({"size": F.size("embedding"), "length": length}))
+
+
+def visits(asked: DataFrame, bands: DataFrame, limits: DataFrame | None = None) -> DataFrame:
+    """The rows of ``asked`` once for each shard of ``bands`` that they have to visit: with
+    ``limits`` (``query_id, limit``), those that may hold a larger inner product than the limit."""
+    sent = asked.join(F.broadcast(bands), "size")
+    if limits is not None:
+        sent = sent.join(limits, "query_id", "left").where(
+            F.col("limit").isNull() | (F.col("length") * F.col("longest") * (1 + 1e-9) >= F.col("limit")))
+    return sent.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))).select(
+        *SHARD, "block", "query_id", "embedding")
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = 20,
                     shard_rows: int = SHARD_ROWS, beam: int = BEAM) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row of ``queries`` the ``most`` rows of
@@ -211,35 +248,44 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = 20,
 
     Equal vectors are one node with their smallest ids, so copies don't crowd a graph. Missing
     or zero vectors, and those with missing or non-finite components, take no part; neither
-    does a row without id. A row never finds its own id. Vectors meet only those of equal
-    length. Repeated queries are answered once; an empty table gives no rows.
+    does a row without id. A row never finds its own id. Vectors meet only those with as many
+    components. Repeated queries are answered once; an empty table gives no rows.
     """
-    def usable(rows: DataFrame) -> DataFrame:
-        vector = F.col("embedding").cast("array<double>")
-        fine = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-        return (rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("embedding"))
-                .where(F.col("vec_id").isNotNull() & fine & F.exists("embedding", lambda x: x != 0))
-                .withColumn("size", F.size("embedding")))
-
     copies = Window.partitionBy("size", "embedding").orderBy("vec_id")
+    band = F.floor(F.log("length") / float(np.log(BAND)) + 0.5)  # equal lengths of 1 lie amid a band
     nodes = cut_lineage(
-        usable(vectors).distinct().withColumn("copy", F.row_number().over(copies))
+        _usable(vectors).distinct().withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") <= most + 1).groupBy("size", "embedding")
-        .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"), F.min("vec_id").alias("first")))
-    shards = max(1, -(-nodes.count() // shard_rows))
+        .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"), F.min("vec_id").alias("first"),
+             F.max("length").alias("length")).withColumn("band", band))
+    # A few thousand bands span all lengths that a double can hold.
+    longer = Window.partitionBy("size").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = cut_lineage(
+        nodes.groupBy("size", "band").agg(F.count("*").alias("held"), F.max("length").alias("longest"))
+        .select("size", "band", "longest", F.ceil(F.col("held") / shard_rows).alias("pieces"),
+                (F.coalesce(F.sum("held").over(longer), F.lit(0)) < max(most + 1, shard_rows // 4)).alias("ahead")))
     graphs = cut_lineage(
-        nodes.withColumn("shard", F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int"))
-        .groupBy("size", "shard").applyInPandas(_build, "size int, shard int, graph binary"))
-    asked = usable(queries).select(F.col("vec_id").alias("query_id"), "embedding", "size").distinct()
+        nodes.join(F.broadcast(bands), ["size", "band"])
+        .withColumn("piece", F.pmod(F.xxhash64("first"), "pieces"))
+        .select(*SHARD, "embedding", "ids", "first")
+        .groupBy(*SHARD).applyInPandas(_build, "size int, band long, piece long, graph binary"))
+    asked = _usable(queries).withColumnRenamed("vec_id", "query_id").distinct()
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
     held = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    sent = (asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    key = ["size", "shard", "block"]
-    found = held.groupBy(*key).cogroup(sent.groupBy(*key)).applyInPandas(
-        _search(most, beam), "query_id long, vec_id long, score double")
+    key = [*SHARD, "block"]
+
+    def found(sent: DataFrame) -> DataFrame:
+        return held.join(sent.select(*key).distinct(), key, "left_semi").groupBy(*key).cogroup(
+            sent.groupBy(*key)).applyInPandas(_search(most, beam), "query_id long, vec_id long, score double")
+
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    first = cut_lineage(found(visits(asked, bands.where("ahead")))
+                        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most))
+    limits = first.where(F.col("rank") == most).select("query_id", F.col("score").alias("limit"))
+    rest = found(visits(asked, bands.where("not ahead"), limits))
+    return (first.drop("rank").union(rest)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
             .select("query_id", "rank", "vec_id", "score"))
 
 

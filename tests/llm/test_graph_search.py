@@ -1,8 +1,9 @@
 """Graph search against comparing every pair of vectors."""
 
 import numpy as np
+import pytest
 
-from peerscope.llm.graph_search import embedding_neighbours, nearest_vectors
+from peerscope.llm.graph_search import embedding_neighbours, nearest_vectors, visits
 
 SCHEMA = "vec_id long, embedding array<float>, size string, shard string"
 
@@ -45,6 +46,28 @@ def test_recall_over_several_shards_and_odd_rows(spark):
     assert all(abs(exact[q, i] - s) < 1e-9 for q in out for i, s in out[q] if (q, i) in exact)
 
 
+@pytest.mark.parametrize("spread", [0.3, 1.0])
+def test_recall_for_vectors_of_any_length(spark, spread):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 16))
+    rows = [(i, ((centres[i % 40] + rng.normal(size=16) / 2) * rng.lognormal(0, spread)).tolist()) for i in range(3000)]
+    table = spark.createDataFrame([(i, v, "", None) for i, v in rows], SCHEMA)
+    asked = table.where(table.vec_id % 20 == 0)
+    want = brute(rows, range(0, 3000, 20), 20)
+    out = found(nearest_vectors(table, asked, 20, shard_rows=400))
+    assert np.mean([len({i for i, _ in out[q]} & {i for i, _ in want[q]}) / 20 for q in want]) > 0.95
+
+
+def test_queries_visit_only_bands_that_can_beat_their_limit(spark):
+    asked = spark.createDataFrame([(1, 2, 3.0, 0, [3.0, 0.0]), (2, 2, 1.0, 0, [1.0, 0.0])],
+                                  "query_id long, size int, length double, block int, embedding array<double>")
+    bands = spark.createDataFrame([(2, 5, 4.0, 2), (2, 1, 2.0, 1), (3, 1, 9.0, 1)],
+                                  "size int, band long, longest double, pieces long")
+    limits = spark.createDataFrame([(1, 7.0)], "query_id long, limit double")
+    out = {(r.query_id, r.band, r.piece) for r in visits(asked, bands, limits).collect()}
+    assert out == {(1, 5, 0), (1, 5, 1), (2, 5, 0), (2, 5, 1), (2, 1, 0)}
+
+
 def test_few_rows(spark):
     one = spark.createDataFrame([(1, [1.0], "", "")], SCHEMA)
     assert nearest_vectors(one, one).count() == 0
