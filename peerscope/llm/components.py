@@ -9,7 +9,9 @@ from peerscope.session import cut_lineage
 
 
 def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
+    """Count, sum and exclusive or of the links' hashes: equal only for equal tables."""
+    link = F.xxhash64("a", "b")
+    return tuple(links.agg(F.count("*"), F.sum(link.cast("decimal(38,0)")), F.bit_xor(link)).first())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,8 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round first ties each node's larger neighbours to its smallest neighbour, then
     does the same for the smaller ones. The number of rounds grows with the logarithm of
-    the longest chain. Minimums are taken before the join, so a node with very many links
-    is never gathered into one group.
+    the longest chain. Minimums are taken before the join, so a node's links are never held at
+    once, but the links of one node are read by one task unless adaptive execution splits them.
     """
     links = (links.where(F.col("a") != F.col("b"))
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
