@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscope.functions.columns import first_by_order
@@ -140,6 +140,29 @@ def dedupe_latest_fetch(df: DataFrame, key: Sequence[str] = KEY, ts: str = "fetc
                          for c in df.columns if c in key or c in payload])
 
 
+def row_versions(df: DataFrame, key: Sequence[str] = KEY, ts: str = "fetched_at") -> DataFrame:
+    """Every version of each key's row, with ``version`` (from 1), ``valid_from``, ``valid_to`` (None
+    for the latest) and ``changed_columns``, joined with ``|``.
+
+    Fetches in a row that agree in all columns but ``ts`` are one version; a value that changes
+    back begins a new one. Of several rows with one fetch time, the one that
+    ``dedupe_latest_fetch`` keeps counts, so the versions valid at any time are what it would have
+    given then. Repeats are dropped before the shuffle; a window then holds one row a fetch.
+    """
+    values = [c for c in df.columns if c not in (*key, ts)]
+    fetches = df.groupBy(*key, ts).agg(F.min(F.struct(*values)).alias("_now"))
+    order = Window.partitionBy(*key).orderBy(ts)
+    differ = F.array_compact(F.array(*[
+        F.when(~F.col(f"_now.{c}").eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in values]))
+    starts = fetches.withColumn("_before", F.lag("_now").over(order)) \
+                    .where(~F.col("_now").eqNullSafe(F.col("_before")))
+    return starts.select(
+        *key, F.row_number().over(order).cast("bigint").alias("version"), F.col(ts).alias("valid_from"),
+        F.lead(ts).over(order).alias("valid_to"), "_now.*",
+        # Last: with columns behind it, the optimiser's work would double for each of them.
+        F.when(F.col("_before").isNotNull(), F.array_join(differ, "|")).alias("changed_columns"))
+
+
 def merge_bundle(bundle: Mapping[str, DataFrame], driving: str = "standard",
                  key: Sequence[str] = KEY, ts: str = "fetched_at",
                  repeats: Sequence[str] = SIDE_TABLE_REPEATS) -> DataFrame:

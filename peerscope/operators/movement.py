@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,50 @@ def league_move_effects(fact: DataFrame, metrics: Sequence[str] = METRIC_NAMES,
                    F.avg("b.pct").alias("pct_before"), F.avg("a.pct").alias("pct_after"))
 
 
+def league_strengths(pool: DataFrame) -> DataFrame:
+    """``league, league_strength, league_moves`` for every league of ``pool`` (role scores per row).
+
+    A player who changes leagues and scores lower than before has gone to a stronger one. Strengths
+    are those that best explain all such changes at once (least squares), and average 0 over the
+    leagues that moves link. Per role and season the row with most minutes counts for a player.
+    Only one row of sums for each pair of leagues reaches the driver.
+    """
+    main = pool.groupBy("role_id", "player_id", "season").agg(F.min(F.struct(
+        (-F.coalesce("minutes", F.lit(-1))).alias("_m"), "player_team_season_id", "league", "role_score")).alias("now"))
+    seasons = Window.partitionBy("role_id", "player_id").orderBy("season")
+    moves = (main.withColumn("before", F.lag("now").over(seasons))
+             .where(F.col("before.league") != F.col("now.league"))
+             .groupBy(F.col("before.league").alias("old"), F.col("now.league").alias("new"))
+             .agg(F.count("*").alias("n"), F.sum(F.col("before.role_score") - F.col("now.role_score")).alias("drop"))
+             .orderBy("old", "new").collect())
+    leagues = [r.league for r in pool.select("league").distinct().orderBy("league").collect()]
+    place = {league: i for i, league in enumerate(leagues)}
+    linked, drops = np.zeros((len(leagues), len(leagues))), np.zeros(len(leagues))
+    for old, new, n, drop in moves:
+        a, b = place[old], place[new]
+        linked[[a, b], [a, b]] += n
+        linked[[a, b], [b, a]] -= n
+        drops[[a, b]] += -drop, drop
+    # The shortest solution is the one whose linked leagues average 0.
+    strength = np.linalg.lstsq(linked, drops, rcond=1e-9)[0] if leagues else drops
+    return pool.sparkSession.createDataFrame(
+        [(name, float(strength[i]), int(linked[i, i])) for name, i in place.items()],
+        "league string, league_strength double, league_moves bigint")
+
+
+def league_adjusted_shortlist(fact: DataFrame, specs: Sequence[RoleSpec], n: int = SHORTLIST_SIZE,
+                              combined: str = COMBINED_LEAGUE) -> DataFrame:
+    """Per role, the top ``n`` rows of all leagues by score plus the strength of their league. The
+    combined selector is left out, because it repeats other leagues' rows."""
+    carry = ["player_team_season_id", "player_id", "league", "season", "minutes"]
+    pool = unpivot_scores(fact.where(F.col("league") != combined), specs, carry)
+    rows = pool.join(F.broadcast(league_strengths(pool)), "league") \
+               .withColumn("adjusted_score", F.col("role_score") + F.col("league_strength"))
+    order = [F.round("adjusted_score", 6).desc(), F.col("minutes").desc_nulls_last(), F.col("player_team_season_id")]
+    return top_n_ranked(rows, n, order=order).select(
+        "role_id", "rank", *carry[:4], "role_score", "league_strength", "adjusted_score", "league_moves")
+
+
 def _place() -> Column:
     # Sorts like the shortlist: score, then minutes, both descending, then id.
     return F.struct((-F.round("role_score", 9)).alias("s"), (-F.col("minutes")).alias("m"),

@@ -137,6 +137,17 @@ def dedupe_latest_fetch(spark: SparkSession, root: str, table: str = "passing")
     return conform.dedupe_latest_fetch(read_stat_table(spark, root, table))
 
 
+def stat_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each stat row and when it was valid. Whole rows are written as
+    ``history/<table>``; the result lists what changed."""
+    parts = []
+    for name, df in _tables(spark, root).items():
+        history = _publish(conform.row_versions(df), spark, f"history/{name}", ("season",))
+        parts.append(history.select(F.lit(name).alias("stat_type"), *KEY, "version", "valid_from", "valid_to",
+                                    "changed_columns"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Per stat table: input rows, distinct keys, dropped rows, exact repeats, re-fetched keys."""
     return quality.duplicate_report(_tables(spark, root))
@@ -382,6 +393,12 @@ def league_move_effects(spark: SparkSession, root: str) -> DataFrame:
     return movement.league_move_effects(_fact(spark, root, stages.role_config(spark, root)))
 
 
+def league_adjusted_shortlist(spark: SparkSession, root: str, n: int = SHORTLIST_SIZE) -> DataFrame:
+    """Per role, the top rows of all leagues on one scale, corrected by league strength."""
+    config = stages.role_config(spark, root)
+    return movement.league_adjusted_shortlist(cut_lineage(_fact(spark, root, config)), config.specs, n)
+
+
 def shortlist_changes(spark: SparkSession, root: str, previous: str = "2025-06-01 00:00:00",
                       current: str | None = None, n: int = SHORTLIST_SIZE) -> DataFrame:
     """Rows that entered or left the shortlists between two points in time (UTC), each seeing
