@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from peerscope.operators.marts import dim_player
 from peerscope.operators.shortlist import SHORTLIST_COLUMNS
 from peerscope.plans import jobs, stages
+from peerscope.preset import KEY, STAT_TABLES
 from peerscope.sources import sinks
+from peerscope.sources.stat_tables import read_stat_table
 
 
 def _unique(df, cols):
@@ -99,15 +102,31 @@ def test_export_bundle_reads_back_every_row(spark, small, scratch):
     assert all(r["rows"] == r["rows_read_back"] for r in rows)
 
 
-def test_land_stat_bundle_reports_written_rows(spark, small):
-    report = jobs.land_stat_bundle(spark, small, leagues=None, seasons=["2425"])
-    assert report.select("season").distinct().collect() == [("2425",)]
-    assert report.where("repeated_rows != rows_landed - distinct_keys").count() == 0
+def test_land_stat_bundle_reports_written_rows(spark, odd):
+    seasons = ["2324", "2425"]
+    got = {(r.stat_type, r.league, r.season): (r.rows_landed, r.distinct_keys, r.repeated_rows)
+           for r in jobs.land_stat_bundle(spark, odd, leagues=None, seasons=seasons).collect()}
+    want = {}
+    for name in STAT_TABLES:
+        held = Counter(tuple(r) for r in read_stat_table(spark, odd, name).select(*KEY).collect())
+        for key, n in held.items():
+            if key[1] in seasons:
+                rows, keys, _ = want.get((name, *key[:2]), (0, 0, 0))
+                want[name, *key[:2]] = (rows + n, keys + 1, rows + n - keys - 1)
+    assert got == want and any(r[2] for r in got.values())
 
 
-def test_validate_cardinality_reports_repeated_keys(spark, small):
-    report = jobs.validate_cardinality(spark, small)
-    assert report.where("row_count < 2").count() == 0
+def test_validate_cardinality_reports_repeated_keys(spark, odd):
+    got = {tuple(r)[:7]: r.row_count for r in jobs.validate_cardinality(spark, odd).collect()}
+    want = {(name, *key): n for name in STAT_TABLES for key, n in
+            Counter(tuple(r) for r in read_stat_table(spark, odd, name).select(*KEY).collect()).items() if n > 1}
+    assert got == want and want
+
+
+def test_a_repeated_key_after_dedupe_fails_the_check(spark, odd, monkeypatch):
+    monkeypatch.setattr(jobs.conform, "dedupe_latest_fetch", lambda df: df)
+    with pytest.raises(AssertionError):
+        jobs.validate_cardinality(spark, odd)
 
 
 def test_unknown_scope_fails(spark, small):

@@ -88,7 +88,13 @@ def test_approx_distinct_players_within_five_percent(spark, medium):
     assert joined.where(F.abs(F.col("players_est") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
 
 
-def test_approx_robust_scale_close(spark, small):
-    exact = jobs.robust_scale(spark, small)
-    approx = jobs.approx_robust_scale(spark, small)
-    assert exact.count() == approx.count()
+def test_approx_robust_scale_close(spark, medium):
+    keys = ["role_id", "player_team_season_id", "feature"]
+    exact, approx = (f(spark, medium).groupBy(*keys).agg(F.min("scaled").alias(name))
+                     for f, name in ((jobs.robust_scale, "exact"), (jobs.approx_robust_scale, "approx")))
+    rows = exact.join(approx, keys, "full").toPandas()
+    assert rows.notna().all().all()
+    large = rows.groupby("role_id")["exact"].transform("size") > 75 * rows.groupby("role_id")["feature"].transform("nunique")
+    assert large.any()
+    apart = (rows["exact"] - rows["approx"]).abs() / (1 + rows["exact"].abs())
+    assert apart[large].max() < 0.15 and apart[large].median() < 0.03
