@@ -3,7 +3,8 @@
 Each stat table is one landed fetch log: one row per player, team, league and
 season per fetch. Reads use a declared schema, so a drifted file fails loudly
 instead of silently producing NULL columns, and filters on league and season reach
-the Parquet scan (and prune partitions when the data is landed partitioned).
+the Parquet scan. Tables written partitioned by league and season are read with
+``sinks.read_parquet``.
 """
 
 from __future__ import annotations
