@@ -190,12 +190,22 @@ def build_value_trie(grams: list[tuple[np.ndarray, ...]], values: list[np.ndarra
             parent = np.searchsorted(known, parent * size + symbol)
         order = np.argsort(code := parent * size + ids[-1])
         out |= _linked(k, parent[order], ids[-1][order], contexts)
-        out[f"v{k}"] = value[order].astype(np.float32)
+        out[f"book{k}"], out[f"v{k}"] = _coded(value[order])
         codes.append(code[order])
         contexts = len(code)
     return pack_arrays(out)
 
 
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Up to 65,536 of the values, spread evenly over their ranks, and for each value the place of
+    the nearest one. NaN, for an n-gram without a value, is the last."""
+    ranked = np.sort(values[~np.isnan(values)])
+    places = np.linspace(0, len(ranked) - 1, min(len(ranked), 65535)).round().astype(np.int64)
+    book = np.unique(ranked[places].astype(np.float32))
+    code = np.searchsorted((book[1:] + book[:-1]) / 2, values)
+    return np.append(book, np.float32(np.nan)), np.where(np.isnan(values), len(book), code).astype(np.uint16)
+
+
 def _quantise(chance: np.ndarray) -> np.ndarray:
     return np.clip(np.round(-np.log10(np.maximum(chance, 1e-60)) * STEPS), 0, 65535).astype(np.uint16)
 
@@ -251,22 +261,24 @@ class NgramTrie:
             out[rows[seen]] = chance[found[seen]] / -STEPS
         return out
 
-    def values(self, *columns: np.ndarray) -> np.ndarray:
-        """Sum of the values of each row's n-grams of two words, three and so on, all from the
-        first column on; for a trie made by :func:`build_value_trie`."""
-        words = self.arrays["words"]
-        out = np.zeros(len(columns[0]))
-        rows, node = np.arange(len(out)), None
-        for k, column in enumerate(columns[:self.levels]):
-            at = np.minimum(np.searchsorted(words, column[rows]), len(words) - 1)
-            known = words[at] == column[rows]
-            rows, at = rows[known], at[known]
-            if node is None:
-                node = at
-            elif len(rows):
-                node = self._child(k, node[known], at)
-                rows, node = rows[node >= 0], node[node >= 0]
-                out[rows] += self.arrays[f"v{k}"][node]
+    def symbols_of(self, words: np.ndarray) -> np.ndarray:
+        """The trie's numbers of word hashes, -1 for words it doesn't have."""
+        known = self.arrays["words"]
+        at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+        return np.where(known[at] == words, at, -1)
+
+    def values(self, *symbols: np.ndarray) -> np.ndarray:
+        """Values of each row's n-grams of two words, three and so on, all from the first column
+        on, or NaN; for a trie made by :func:`build_value_trie`."""
+        out = np.full((len(symbols) - 1, len(symbols[0])), np.nan)
+        rows = np.flatnonzero(symbols[0] >= 0)
+        node = symbols[0][rows]
+        for k, column in enumerate(symbols[1:self.levels], 1):
+            known = column[rows] >= 0
+            rows, node = rows[known], node[known]
             if not len(rows):
                 break
+            node = self._child(k, node, column[rows])
+            rows, node = rows[node >= 0], node[node >= 0]
+            out[k - 1, rows] = self.arrays[f"book{k}"][self.arrays[f"v{k}"][node]]
         return out
