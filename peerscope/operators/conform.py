@@ -128,16 +128,20 @@ def latest_row_struct(df: DataFrame, key: Sequence[str] = KEY, ts: str = "fetche
     return first_by_order(_latest_order(ts), payload)
 
 
-def dedupe_latest_fetch(df: DataFrame, key: Sequence[str] = KEY, ts: str = "fetched_at") -> DataFrame:
+def dedupe_latest_fetch(df: DataFrame, key: Sequence[str] = KEY, ts: str = "fetched_at",
+                        also: Mapping[str, Column] | None = None) -> DataFrame:
     """Keep one row per natural key: the most recent fetch, all columns unchanged.
 
     NULL key values group together and text is compared exactly. Exact repeats
-    collapse to one row. The output keeps the input's column order.
+    collapse to one row. The output keeps the input's column order; ``also`` adds
+    aggregates over all rows of the key, by name, behind them.
     """
+    also = also or {}
     payload = [c for c in df.columns if c not in key]
-    kept = df.groupBy(*key).agg(latest_row_struct(df, key, ts).alias("_row"))
+    kept = df.groupBy(*key).agg(latest_row_struct(df, key, ts).alias("_row"),
+                                *[value.alias(name) for name, value in also.items()])
     return kept.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c)
-                         for c in df.columns if c in key or c in payload])
+                         for c in df.columns if c in key or c in payload], *also)
 
 
 def row_versions(df: DataFrame, key: Sequence[str] = KEY, ts: str = "fetched_at") -> DataFrame:

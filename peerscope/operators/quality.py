@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,21 +57,25 @@ def duplicate_report(tables: Mapping[str, DataFrame], key: Sequence[str] = KEY,
 
 
 def key_violations(tables: Mapping[str, DataFrame], key: Sequence[str] = KEY,
-                   ts: str = "fetched_at") -> DataFrame:
-    """Per table, every natural key held by more than one row, with its distinct fetches."""
-    parts = []
-    for name, df in tables.items():
-        grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count"),
-                                       F.count_distinct(F.col(ts)).alias("distinct_fetches"))
-        parts.append(grouped.where(F.col("row_count") > 1)
-                            .select(F.lit(name).alias("stat_type"), *key, "row_count",
-                                    "distinct_fetches"))
-    return _stack(parts)
+                   ts: str = "fetched_at") -> tuple[DataFrame, dict[str, Observation]]:
+    """Per table, every natural key held by more than one row, with its distinct fetches.
 
-
-def repeated_keys(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Keys held by more than one row (empty when the key is unique)."""
-    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    Also returns an observation for each table, filled by whatever action runs on the report:
+    ``most_rows``, the most rows that any key has left after deduplication (None for an empty
+    table). Counting them moves no rows, as deduplication has grouped the table by the same key.
+    """
+    parts, observed = [], {}
+    for name, df in tables.items():
+        latest = dedupe_latest_fetch(df, key, ts, also={
+            "_rows": F.count(F.lit(1)), "_fetches": F.count_distinct(F.col(ts))})
+        per_key = latest.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("_left"), F.max("_rows").alias("row_count"),
+            F.max("_fetches").alias("distinct_fetches"))
+        observed[name] = Observation(f"keys of {name}")
+        parts.append(per_key.observe(observed[name], F.max("_left").alias("most_rows"))
+                     .where(F.col("row_count") > 1)
+                     .select(F.lit(name).alias("stat_type"), *key, "row_count", "distinct_fetches"))
+    return _stack(parts), observed
 
 
 def coverage_report(standard: DataFrame) -> DataFrame:

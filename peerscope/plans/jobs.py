@@ -111,10 +111,12 @@ def land_stat_bundle(spark: SparkSession, root: str, leagues: Sequence[str] | No
                      seasons: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
     """Land the eight stat tables (declared schemas; a drifted file fails the job) for
     the chosen leagues and seasons, partitioned by league and season, and report the
-    rows, distinct keys and repeats written per table and league-season."""
+    rows, distinct keys and repeats written per table and league-season. Files that an
+    earlier run found right are not checked again."""
     out = out or _out(spark, "landed")
     reports = []
-    for name, df in read_stat_bundle(spark, root, STAT_TABLES, leagues, seasons).items():
+    for name, df in read_stat_bundle(spark, root, STAT_TABLES, leagues, seasons,
+                                     _out(spark, "checked_files")).items():
         path = f"{out}/{name}"
         sinks.write_parquet(df, path, ("league", "season"))
         written = sinks.read_parquet(spark, path, df.schema)
@@ -155,12 +157,12 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Report keys held by several rows in the raw tables, then fail if a deduplicated
-    table still repeats a key (the dedupe rule makes that impossible)."""
-    tables = _tables(spark, root)
-    report = _publish(quality.key_violations(tables), spark, "key_violations")
-    for name, df in tables.items():
-        repeated = quality.repeated_keys(conform.dedupe_latest_fetch(df))
-        if repeated.limit(1).count() > 0:
+    table still repeats a key (the dedupe rule makes that impossible). Both come from one pass
+    over each table."""
+    violations, observed = quality.key_violations(_tables(spark, root))
+    report = _publish(violations, spark, "key_violations")
+    for name, keys in observed.items():
+        if (keys.get["most_rows"] or 0) > 1:
             raise AssertionError(f"deduplicated {name} still repeats a natural key")
     return report
 

@@ -58,11 +58,12 @@ def role_config(spark: SparkSession, root: str) -> RoleConfig:
 
 def player_season_base(spark: SparkSession, root: str, leagues: Sequence[str] | None = None,
                        seasons: Sequence[str] | None = None,
-                       fetched_by: str | None = None) -> DataFrame:
+                       fetched_by: str | None = None, record: str | None = None) -> DataFrame:
     """All stat tables deduped to their latest fetch and merged onto ``standard``.
 
-    ``fetched_by`` (a UTC time) leaves out later fetches."""
-    tables = read_stat_bundle(spark, root, STAT_TABLES, leagues, seasons)
+    ``fetched_by`` (a UTC time) leaves out later fetches; ``record`` is the folder that remembers
+    which landed files were checked."""
+    tables = read_stat_bundle(spark, root, STAT_TABLES, leagues, seasons, record)
     return conform.merge_bundle({t: fetched_between(df, None, fetched_by) for t, df in tables.items()})
 
 

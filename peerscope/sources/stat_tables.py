@@ -93,6 +93,11 @@ METRIC_ALIASES_SCHEMA = T.StructType([T.StructField("weight_key", _S),
                                       T.StructField("metric", _S)])
 
 
+#: What is remembered of a landed file whose columns were found right.
+CHECKED_SCHEMA = T.StructType([T.StructField("path", _S), T.StructField("length", _L),
+                               T.StructField("modificationTime", _TS)])
+
+
 class SchemaMismatch(ValueError):
     """A landed file's columns or types differ from the declared schema."""
 
@@ -132,8 +137,8 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: column types differ from the declared schema: {bad}")
 
 
-def check_all_columns(spark: SparkSession, declared: T.StructType, path: str) -> None:
-    """Raise ``SchemaMismatch`` if a file under ``path`` lacks a declared column.
+def check_all_columns(spark: SparkSession, declared: T.StructType, *paths: str) -> None:
+    """Raise ``SchemaMismatch`` if a file under ``paths`` lacks a declared column.
 
     Merged schemas hide that, as other files have the column. So each column gets a default
     that no row holds, and files are searched for it. Their footers' value ranges rule out whole
@@ -142,12 +147,40 @@ def check_all_columns(spark: SparkSession, declared: T.StructType, path: str) ->
                                          {"EXISTS_DEFAULT": _NO_COLUMN[f.dataType]})
                            for f in declared.fields])
     lacks = reduce(or_, [F.col(f.name) == F.expr(_NO_COLUMN[f.dataType]) for f in declared.fields])
-    found = (spark.read.schema(marked).parquet(path).where(lacks)
+    found = (spark.read.schema(marked).parquet(*paths).where(lacks)
              .select("_metadata.file_path").first())
     if found:
         raise SchemaMismatch(f"{found.file_path} lacks a declared column")
 
 
+def unchecked_files(spark: SparkSession, path: str, record: str) -> DataFrame:
+    """Path, size and time of the files under ``path`` that ``record`` doesn't list as they are now.
+    The files themselves are not opened."""
+    files = spark.read.format("binaryFile").load(path).select(*CHECKED_SCHEMA.fieldNames())
+    if not path_exists(spark, record):
+        return files
+    known = spark.read.schema(CHECKED_SCHEMA).parquet(record)
+    return files.join(known, CHECKED_SCHEMA.fieldNames(), "left_anti")
+
+
+def check_files(spark: SparkSession, declared: T.StructType, path: str, record: str | None = None) -> None:
+    """Raise ``SchemaMismatch`` unless every file under ``path`` has exactly the declared columns.
+
+    ``record``, a folder, lists files found right before, and is added to. Only files that are new or
+    have changed since are opened; a file that fails isn't recorded, so it fails again."""
+    paths, fresh = [path], []
+    if record is not None:
+        fresh = unchecked_files(spark, path, record).collect()
+        if not fresh:
+            return
+        paths = [f.path for f in fresh]
+    check_schema(spark.read.option("mergeSchema", "true").parquet(*paths).schema, declared, path)
+    if len(spark.read.schema(declared).parquet(*paths).inputFiles()) > 1:
+        check_all_columns(spark, declared, *paths)
+    if record is not None:
+        spark.createDataFrame(fresh, CHECKED_SCHEMA).coalesce(1).write.mode("append").parquet(record)
+
+
 def _in_list(column: str, values: Iterable[str] | None) -> Column | None:
     if values is None:
         return None
@@ -157,22 +190,21 @@ def _in_list(column: str, values: Iterable[str] | None) -> Column | None:
 def read_stat_table(spark: SparkSession, root: str, name: str,
                     leagues: Sequence[str] | None = None,
                     seasons: Sequence[str] | None = None,
-                    validate: bool = True) -> DataFrame:
+                    validate: bool = True, record: str | None = None) -> DataFrame:
     """Read one landed stat table with its declared schema.
 
     ``leagues`` and ``seasons`` narrow the read; the filter is pushed to the scan.
     With ``validate`` the files' own schemas, merged over all files (footer metadata only,
     read as a distributed job), must match the declared one, and no file may lack a column.
+    With ``record``, a folder that remembers checked files, later reads check only what is new.
     """
     if name not in STAT_SCHEMAS:
         raise KeyError(f"unknown stat table {name!r}")
     path = table_location(root, name)
     declared = STAT_SCHEMAS[name]
     if validate:
-        check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, declared, path)
+        check_files(spark, declared, path, record)
     df = spark.read.schema(declared).parquet(path)
-    if validate and len(df.inputFiles()) > 1:
-        check_all_columns(spark, declared, path)
     for cond in (_in_list("league", leagues), _in_list("season", seasons)):
         if cond is not None:
             df = df.where(cond)
@@ -181,9 +213,12 @@ def read_stat_table(spark: SparkSession, root: str, name: str,
 
 def read_stat_bundle(spark: SparkSession, root: str, tables: Sequence[str] = STAT_TABLES,
                      leagues: Sequence[str] | None = None,
-                     seasons: Sequence[str] | None = None) -> dict[str, DataFrame]:
-    """Read the stat tables for chosen leagues and seasons as ``{name: DataFrame}``."""
-    return {t: read_stat_table(spark, root, t, leagues, seasons) for t in tables}
+                     seasons: Sequence[str] | None = None,
+                     record: str | None = None) -> dict[str, DataFrame]:
+    """Read the stat tables for chosen leagues and seasons as ``{name: DataFrame}``. ``record`` is a
+    folder that remembers checked files, with a part for each table."""
+    return {t: read_stat_table(spark, root, t, leagues, seasons, record=record and f"{record}/{t}")
+            for t in tables}
 
 
 def read_role_specs(spark: SparkSession, root: str) -> DataFrame:

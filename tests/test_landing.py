@@ -10,7 +10,7 @@ from peerscope.operators.quality import null_profile, refetch_conflict_report, w
 from peerscope.plans import jobs, stages
 from peerscope.preset import KEY
 from peerscope.sources.sinks import csv_round_trip
-from peerscope.sources.stat_tables import SchemaMismatch, read_stat_table
+from peerscope.sources.stat_tables import SchemaMismatch, read_stat_table, table_location, unchecked_files
 from peerscope.streaming.ingest import stat_stream
 
 
@@ -52,6 +52,37 @@ def test_a_file_without_a_column_fails_wherever_it_sorts(spark, small, tmp_path,
         read_stat_table(spark, str(tmp_path), "standard")
 
 
+def test_only_new_and_changed_files_are_checked_again(spark, small, tmp_path):
+    table = pq.read_table(f"{small}/standard.parquet")
+    root, record = str(tmp_path / "in"), str(tmp_path / "record")
+    (tmp_path / "in").mkdir()
+
+    def land(name, rows):
+        pq.write_table(rows, f"{root}/{name}")
+
+    def unchecked():
+        files = unchecked_files(spark, table_location(root, "standard"), record)
+        return sorted(f.path.rsplit("/", 1)[1] for f in files.collect())
+
+    def read():
+        return read_stat_table(spark, root, "standard", record=record).count()
+
+    land("standard-1.parquet", table.slice(0, 50))
+    land("standard-2.parquet", table.slice(50, 50))
+    assert unchecked() == ["standard-1.parquet", "standard-2.parquet"]
+    assert read() == 100 and unchecked() == []
+    land("standard-2.parquet", table.slice(50, 60))
+    land("standard-3.parquet", table.slice(0, 7))
+    assert unchecked() == ["standard-2.parquet", "standard-3.parquet"]
+    assert read() == 117 and unchecked() == [] and read() == 117
+    for drifted in (table.drop_columns(["league"]), table.append_column("extra", table["season"])):
+        land("standard-4.parquet", drifted)
+        for _ in range(2):
+            with pytest.raises(SchemaMismatch):
+                read()
+        assert unchecked() == ["standard-4.parquet"]
+
+
 def test_numbers_too_large_or_incomplete_are_missing(spark):
     rows = spark.createDataFrame([(t,) for t in ("12", "1.5", ".5", "5.", "9" * 20, "9" * 60)], "t string")
     got = rows.select(parse_decimal_text("t").try_cast("bigint"), whole_number_text("t")).collect()

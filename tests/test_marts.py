@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from peerscope.operators import quality
 from peerscope.operators.marts import dim_player
 from peerscope.operators.shortlist import SHORTLIST_COLUMNS
 from peerscope.plans import jobs, stages
@@ -124,11 +125,24 @@ def test_validate_cardinality_reports_repeated_keys(spark, odd):
 
 
 def test_a_repeated_key_after_dedupe_fails_the_check(spark, odd, monkeypatch):
-    monkeypatch.setattr(jobs.conform, "dedupe_latest_fetch", lambda df: df)
-    with pytest.raises(AssertionError):
+    def keeps_repeats(df, key, ts, also):
+        return df.withColumns({name: F.lit(1) for name in also})
+
+    monkeypatch.setattr(quality, "dedupe_latest_fetch", keeps_repeats)
+    with pytest.raises(AssertionError, match="standard"):
         jobs.validate_cardinality(spark, odd)
 
 
+def test_keys_are_checked_in_one_pass(spark, odd):
+    tables = {t: read_stat_table(spark, odd, t) for t in STAT_TABLES}
+    report, observed = quality.key_violations(tables)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == len(STAT_TABLES)
+    assert "performance_gls" not in plan  # only keys and fetch times are read
+    none, empty = quality.key_violations({"standard": tables["standard"].where("false")})
+    assert none.collect() == [] and empty["standard"].get == {"most_rows": None}
+
+
 def test_unknown_scope_fails(spark, small):
     with pytest.raises(ValueError):
         jobs.percentiles_long(spark, small, scope="nowhere")
