@@ -1,4 +1,5 @@
-"""Change over time: players who move between leagues, and rows that enter or leave a shortlist."""
+"""Change over time: players who move between leagues, scores to expect next season, and rows that
+enter or leave a shortlist."""
 
 from __future__ import annotations
 
@@ -13,6 +14,9 @@ from peerscope.operators.shortlist import top_n_ranked
 from peerscope.preset import COMBINED_LEAGUE, METRIC_NAMES, SHORTLIST_SIZE
 from peerscope.session import cut_lineage
 
+#: What a score still counts for in a forecast with each season that has passed.
+FADE = 0.9
+
 
 def league_move_effects(fact: DataFrame, metrics: Sequence[str] = METRIC_NAMES,
                         combined: str = COMBINED_LEAGUE) -> DataFrame:
@@ -86,6 +90,42 @@ def league_adjusted_shortlist(fact: DataFrame, specs: Sequence[RoleSpec], n: int
         "role_id", "rank", *carry[:4], "role_score", "league_strength", "adjusted_score", "league_moves")
 
 
+def score_forecast(fact: DataFrame, specs: Sequence[RoleSpec], target: str, fade: float = FADE,
+                   combined: str = COMBINED_LEAGUE) -> DataFrame:
+    """Role scores to expect in season ``target`` from all earlier ones, for players who scored in the
+    latest of them.
+
+    One good season is partly luck. So a player's mean score, in which older seasons count for less
+    by ``fade``, is drawn towards the role's mean: the more so, the fewer seasons there are, and the more
+    players vary from season to season compared with how they differ from each other. Per role and
+    season the row with most minutes counts for a player. The combined selector is left out, because
+    it repeats other leagues' rows.
+    """
+    earlier = fact.where((F.col("season") < target) & (F.col("league") != combined))
+    main = unpivot_scores(earlier, specs, ["player_team_season_id", "player_id", "season", "minutes"]) \
+        .groupBy("role_id", "player_id", "season").agg(F.min(F.struct(
+            (-F.coalesce("minutes", F.lit(-1))).alias("_m"), "player_team_season_id", "role_score")).alias("_r"))
+    score = F.col("_r.role_score")
+    passed = F.pmod(F.lit(int(target[:2])) - F.substring("season", 1, 2).cast("int"), F.lit(100)) - 1
+    counts = F.pow(F.lit(fade), passed)
+    players = cut_lineage(main.groupBy("role_id", "player_id").agg(
+        F.max(F.struct("season", score.alias("score"))).alias("_last"), F.count("*").alias("_n"),
+        F.avg(score).alias("_mean"), F.var_pop(score).alias("_var"),
+        F.sum(counts).alias("_weight"), (F.sum(counts * score) / F.sum(counts)).alias("_form")))
+    apart = F.coalesce(F.var_samp("_mean"), F.lit(0.0))
+    # Without anyone seen twice, half of the differences are taken for luck.
+    luck = F.coalesce(F.try_divide(F.sum(F.col("_n") * F.col("_var")), F.sum(F.col("_n") - 1)), apart / 2)
+    roles = players.groupBy("role_id").agg(
+        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("_usual"), luck.alias("_luck"),
+        F.greatest(apart - luck * F.avg(1 / F.col("_n")), F.lit(0.0)).alias("_skill"))
+    own = F.coalesce(F.try_divide(F.col("_skill"), F.col("_skill") + F.col("_luck") / F.col("_weight")), F.lit(0.0))
+    latest = players.agg(F.max("_last.season")).first()[0]
+    return players.where(F.col("_last.season") == latest).join(F.broadcast(roles), "role_id").select(
+        "player_id", "role_id", F.col("_last.season").alias("last_season"), F.col("_last.score").alias("last_score"),
+        F.greatest(F.lit(0.0), F.least(F.lit(100.0), F.col("_usual") + own * (F.col("_form") - F.col("_usual"))))
+        .alias("forecast"))
+
+
 def _place() -> Column:
     # Sorts like the shortlist: score, then minutes, both descending, then id.
     return F.struct((-F.round("role_score", 9)).alias("s"), (-F.col("minutes")).alias("m"),

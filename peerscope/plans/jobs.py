@@ -401,6 +401,14 @@ def league_adjusted_shortlist(spark: SparkSession, root: str, n: int = SHORTLIST
     return movement.league_adjusted_shortlist(cut_lineage(_fact(spark, root, config)), config.specs, n)
 
 
+def score_forecast(spark: SparkSession, root: str, target: str = "2425") -> DataFrame:
+    """Role scores to expect in a season, from the seasons before it alone."""
+    config = stages.role_config(spark, root)
+    landed = read_stat_table(spark, root, "standard").select("season").where(F.col("season") < target).distinct()
+    seasons = [r.season for r in landed.collect()]
+    return movement.score_forecast(_fact(spark, root, config, seasons=seasons), config.specs, target)
+
+
 def shortlist_changes(spark: SparkSession, root: str, previous: str = "2025-06-01 00:00:00",
                       current: str | None = None, n: int = SHORTLIST_SIZE) -> DataFrame:
     """Rows that entered or left the shortlists between two points in time (UTC), each seeing
