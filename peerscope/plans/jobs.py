@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscope.functions.columns import null_safe_join_condition, trim_unicode
-from peerscope.operators import conform, movement, quality
+from peerscope.operators import conform, movement, quality, replacements
 from peerscope.operators.clean import (
     canonical_metrics,
     classify_position as classify,
@@ -718,6 +718,17 @@ def comparables_for_anchors(spark: SparkSession, root: str,
     return _comparables_of(spark, root, rows_of_players)
 
 
+def lost_player_replacements(spark: SparkSession, root: str, season: str = "2425",
+                             k: int = NEIGHBOURS) -> DataFrame:
+    """For every player a club has lost since the season before, the most similar players now at
+    other clubs, and how much better or worse they score."""
+    config, scored, lens, space = _similarity(spark, root)
+    landed = read_stat_table(spark, root, "standard", seasons=[season]).select(*KEY).distinct()
+    squads = cut_lineage(add_ids(landed).select("team", "player_id"))
+    return replacements.lost_player_replacements(scored, squads, _vectors(lens, space), space.width,
+                                                 config.specs, season, k)
+
+
 def approx_percentiles_wide(spark: SparkSession, root: str) -> DataFrame:
     """Default-scope percentiles of all twenty metrics from quantile sketches
     (within about a quarter of a percentage point), for very large peer groups."""
