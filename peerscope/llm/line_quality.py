@@ -74,36 +74,56 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.hstack([own, before, after, np.ones((len(own), 1))]), size, first
 
 
+def _groups(number: np.ndarray) -> list[np.ndarray]:
+    """Places of 0, of 1 and so on in ``number``."""
+    return np.split(np.argsort(number, kind="stable"), np.cumsum(np.bincount(number))[:-1])
+
+
+def running_weights(matrices: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """For every line, ones times the 2 x 2 matrices of its chain up to it, scaled to add up to 1.
+
+    ``matrices`` (2 x 2 x lines) is overwritten; ``place`` counts a chain's lines from 0. Chains are
+    cut into blocks. All blocks are multiplied up at once, line by line; then what comes before each
+    block is carried through the chains, block by block. So a chain of n lines takes about
+    2 sqrt(n) steps.
+    """
+    block = int(np.sqrt(place.max(initial=0))) + 1
+    inside = place % block
+    for at in _groups(inside)[1:]:
+        before = matrices[:, :, at - 1]
+        product = before[:, :1] * matrices[0][:, at] + before[:, 1:] * matrices[1][:, at]
+        matrices[:, :, at] = product / product.sum((0, 1))
+    heads = np.flatnonzero(inside == 0)
+    start = np.ones((2, len(place)))
+    for group in _groups(place[heads] // block)[1:]:
+        at = heads[group]
+        carried = (start[:, None, at - block] * matrices[:, :, at - 1]).sum(0)
+        start[:, at] = carried / carried.sum(0)
+    weights = (start[:, None, np.arange(len(place)) - inside] * matrices).sum(0)
+    return weights / weights.sum(0)
+
+
 def marginals(good: np.ndarray, change: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Chance of each line to be good, and expected transitions (2 x 2) over all chains.
 
     ``good`` is each line's log odds, ``change`` the log weights of transitions and ``first`` where
-    chains begin. All chains move one line at a time.
+    chains begin.
     """
     count = np.diff(np.append(first, len(good)))
-    order = np.argsort(-count, kind="stable")
-    first, count = first[order], count[order]
-    own = np.stack([np.ones(len(good)), np.exp(np.clip(good, -30, 30))], 1)
-    own /= own.sum(1, keepdims=True)
-    step = np.exp(change)
-    ahead, behind = own.copy(), np.ones((len(good), 2))
-    longest = int(count[0]) if len(count) else 0
-    live = np.searchsorted(-count, -np.arange(longest), "left")  # chains longer than each place
-    for t in range(1, longest):
-        at = first[:live[t]] + t
-        ahead[at] = ahead[at - 1] @ step * own[at]
-        ahead[at] /= ahead[at].sum(1, keepdims=True)
-    for t in range(longest - 1, 0, -1):
-        at = first[:live[t]] + t
-        behind[at - 1] = (behind[at] * own[at]) @ step.T
-        behind[at - 1] /= behind[at - 1].sum(1, keepdims=True)
+    place = np.arange(len(good)) - np.repeat(first, count)
+    inner = np.flatnonzero(place)
+    own = np.stack([np.ones(len(good)), np.exp(np.clip(good, -30, 30))])
+    own /= own.sum(0)
+    step = np.exp(change)[:, :, None]
+    moves = np.stack([own, own])
+    moves[:, :, inner] *= step
+    back = np.ones_like(moves)  # a line's weights from behind it: the same, from the end
+    back[:, :, inner - 1] = moves[:, :, inner].swapaxes(0, 1)
+    behind = running_weights(back[:, :, ::-1].copy(), (np.repeat(count, count) - 1 - place)[::-1])[:, ::-1]
+    ahead = running_weights(moves, place)
     both = ahead * behind
-    inner = np.ones(len(good), dtype=bool)
-    inner[first] = False
-    at = np.flatnonzero(inner)
-    pairs = ahead[at - 1][:, :, None] * step * (own[at] * behind[at])[:, None, :]
-    pairs /= pairs.sum((1, 2), keepdims=True)
-    return both[:, 1] / both.sum(1), pairs.sum(0)
+    pairs = ahead[:, None, inner - 1] * step * (own[:, inner] * behind[:, inner])
+    return both[1] / both.sum(0), (pairs / pairs.sum((0, 1))).sum(2)
 
 
 def fit_chain(features: np.ndarray, label: np.ndarray, first: np.ndarray, weight: np.ndarray,

@@ -1,14 +1,16 @@
 """Toxicity and quality: held-out accuracy, odd rows, and the chain against enumeration."""
 
+import pickle
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from peerscope.llm.common import best_cut
 from peerscope.llm.line_quality import corpus_quality, line_features, marginals, score_quality
-from peerscope.llm.toxicity import corpus_toxicity, score_toxicity
+from peerscope.llm.toxicity import Words, corpus_toxicity, fit_network, network_logits, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, toxicity string, quality_score string"
 
@@ -69,6 +71,47 @@ def test_chain_marginals_equal_enumeration():
     assert np.allclose(pairs, total)
 
 
+def test_long_and_short_chains_go_line_by_line():
+    rng = np.random.default_rng(8)
+    sizes = np.array([1, 700, 2, 9, 1, 2500])
+    first, good, change = np.cumsum(sizes) - sizes, rng.normal(0, 9, sizes.sum()), rng.normal(0, 2, (2, 2))
+    got, pairs = marginals(good, change, first)
+    want, total = [], np.zeros((2, 2))
+    for a, n in zip(first, sizes):
+        own = np.exp(np.stack([np.zeros(n), good[a:a + n]], 1))
+        ahead, behind = own.copy(), np.ones((n, 2))
+        for t in range(1, n):
+            ahead[t] = ahead[t - 1] / ahead[t - 1].sum() @ np.exp(change) * own[t]
+        for t in range(n - 1, 0, -1):
+            behind[t - 1] = np.exp(change) @ (own[t] * behind[t])
+            behind[t - 1] /= behind[t - 1].sum()
+            move = ahead[t - 1][:, None] * np.exp(change) * (own[t] * behind[t])
+            total += move / move.sum()
+        both = ahead * behind
+        want += list(both[:, 1] / both.sum(1))
+    assert np.allclose(got, want) and np.allclose(pairs, total)
+    assert marginals(good[:0], change, first[:0])[0].shape == (0,)
+
+
+def test_network_equals_sliding_filters_along_each_text():
+    # The texts are made up; "zorg" stands for an abusive word.
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(["zorg", "a", "quiet", "line", "of", "words"], n)) for n in rng.integers(0, 30, 60)]
+    rows = pd.DataFrame({"text": texts, "lang": "en", "toxic": ["zorg" in t for t in texts]})
+    model = pickle.loads(fit_network(rows))
+    texts += ["zorg", "zorg unseen", None, "a " * 3000 + "zorg"]
+    got = network_logits(model, texts, Words())
+    for text, logit in zip(texts, got, strict=True):
+        words = Words()
+        ids = np.append(words.number((text or "").encode().split()), [0, 0]).astype(int)
+        x = model["vectors"][words.slots()[ids]].sum(1)
+        pooled = []
+        for f in model["filters"]:
+            windows = [sum(x[t + o] @ f[o] for o in range(len(f)) if t + o < len(x)) for t in range(len(ids) - 2)]
+            pooled.append(np.maximum(np.max(windows, 0), 0) if windows else np.zeros(f.shape[2]))
+        assert logit == pytest.approx(np.concatenate(pooled) @ model["out"] + model["bias"], abs=1e-3)
+
+
 def test_line_features_count_signs_and_repeats():
     own, size, first = line_features([b"ab ab ab", b"", b"AB$$ c\n\n12"])
     assert size.tolist() == [8, 0, 6, 0, 2] and first.tolist() == [0, 1, 2]
