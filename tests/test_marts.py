@@ -83,6 +83,13 @@ def test_small_partitions_get_one_file(spark, tmp_path):
     assert [len(list(p.glob("*.parquet"))) for p in (tmp_path / "t").glob("p=*")] == [1] * 4
 
 
+def test_rows_of_large_partitions_stay_where_they_are(spark, tmp_path):
+    table = spark.range(3000).withColumn("p", F.col("id") % 4).repartition(5)
+    back = sinks.write_and_read_parquet(table, f"{tmp_path}/t", ("p",), gather=False)
+    assert [len(list(p.glob("*.parquet"))) for p in (tmp_path / "t").glob("p=*")] == [5] * 4
+    assert sorted(map(tuple, back.collect())) == [(i, i % 4) for i in range(3000)]
+
+
 def test_dimensions_need_no_percentiles(spark, small):
     dims = stages.clean_with_ids(spark, small, materialize=False)
     plan = dim_player(dims)._jdf.queryExecution().executedPlan().toString()
