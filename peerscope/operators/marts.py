@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.functions.columns import first_by_order
-from peerscope.operators.roles import RoleSpec, ordered_role_specs, score_column
+from peerscope.operators.ranking import stacked
+from peerscope.operators.roles import UNPIVOT_IDS, RoleSpec, ordered_role_specs, score_column, unpivot_scores
 from peerscope.preset import METRIC_NAMES
 
 FIRST_ROW_ORDER = ("season", "league", "team", "player", "nation", "born")
@@ -71,6 +72,18 @@ def fact_role_profile_card(unpivoted: DataFrame, fact_pct: DataFrame) -> DataFra
                        "kpi_value", "kpi_pct", "pct_scope")
 
 
+def role_profile_card(scored: DataFrame, specs: Sequence[RoleSpec], ranked: DataFrame) -> DataFrame:
+    """The rows of ``fact_role_profile_card``, from scored rows and those of ``ranked_under``.
+
+    Wide rows are joined and stacked afterwards, so the card's many rows are never moved."""
+    pct = ranked.select(*[c for c in ranked.columns if c in METRIC_NAMES or "__" in c], "player_team_season_id")
+    scores = [score_column(s.role_id) for s in specs]
+    rows = scored.select(*UNPIVOT_IDS, *scores).join(pct, "player_team_season_id")
+    roles = unpivot_scores(rows, specs, [*UNPIVOT_IDS, *pct.columns[:-1]])
+    return roles.select("player_team_season_id", "player_id", "team_id", "league", "season", "minutes",
+                        "position_bucket", "role_id", "role_score", stacked())
+
+
 def enrich_from_dim(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Each fact row once with the player dimension's age (many to one, left join)."""
     ages = dim.select("player_id", F.col("age").alias("dim_age"))

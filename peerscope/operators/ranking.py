@@ -7,7 +7,12 @@ forms its own group.
 
 Scale. A peer group can be huge (the widest scope groups by position bucket alone,
 a handful of groups for the whole table), so a window partitioned by the group would
-sort a third of the data in one task. ``rank_stats`` instead:
+sort a third of the data in one task. Percentiles of all rows are therefore ranked in bins: values
+of a few sampled rows cut each large group, and a window ranks what lies between two of them. A
+value that is itself such an edge has a bin of its own, whose rows need no ranking, so a frequent
+value never fills a task. Only numbers are moved: a row's number, its group's hash and the value.
+
+Where a few rows are looked up among many, and for quantiles, ``rank_stats``:
 
 1. counts rows per distinct (group, value), aggregated map-side first, so a value
    held by millions of rows becomes one row;
@@ -31,11 +36,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscope.functions.columns import null_safe_join_condition
-from peerscope.preset import DEFAULT_SCOPE, KEY, METRIC_NAMES, SCOPES
+from peerscope.preset import DEFAULT_SCOPE, METRIC_NAMES, SCOPES
 from peerscope.session import cut_lineage
 
-LONG_COLUMNS = ("player_team_season_id", "player_id", "team_id", "league", "season",
-                "position_bucket", "minutes", "kpi_name", "kpi_value", "kpi_pct", "pct_scope")
+#: What long rows take from their row, and all their columns.
+LONG_ROWS = ("player_team_season_id", "player_id", "team_id", "league", "season", "position_bucket", "minutes")
+LONG_COLUMNS = (*LONG_ROWS, "kpi_name", "kpi_value", "kpi_pct", "pct_scope")
 
 
 def scope_columns(scope: str, scopes: Mapping[str, Sequence[str]] = SCOPES) -> tuple[str, ...]:
@@ -48,6 +54,8 @@ def scope_columns(scope: str, scopes: Mapping[str, Sequence[str]] = SCOPES) -> t
 #: Share of all values that makes one (group, value) frequent: there are at most
 #: 1 / FREQUENT_SHARE of them. Rows of each look up their rank in so many parts.
 FREQUENT_SHARE, LOOKUP_PARTS = 1e-3, 256
+#: Rows of a peer group that are ranked together, on average.
+ROWS_PER_BIN = 100_000
 
 
 def _value_counts(values: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -139,45 +147,110 @@ def value_counts(clean: DataFrame, metrics: Sequence[str] = METRIC_NAMES,
             .groupBy(*cols, "kpi_name", "kpi_value").agg(F.count(F.lit(1)).alias("held")))
 
 
+def ranked_under(rows: DataFrame, scopes: Sequence[str] = tuple(SCOPES), metrics: Sequence[str] = METRIC_NAMES,
+                 scope_defs: Mapping[str, Sequence[str]] = SCOPES, rows_per_bin: int = ROWS_PER_BIN) -> DataFrame:
+    """The input with each metric's percentile under every scope, as ``<scope>__<metric>``.
+
+    One wide row takes far less room than its long rows, which ``stacked`` makes without a shuffle."""
+    for s in scopes:
+        scope_columns(s, scope_defs)
+    rows = cut_lineage(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+    def peers(scope: str) -> Column:
+        # Two hashes (128 bits) stand for the peer group, so that only numbers are moved.
+        cols = [x for c in scope_defs[scope] for x in (F.col(c).isNull(), F.col(c))]
+        return F.struct(F.lit(scopes.index(scope) * len(metrics)).alias("_s"),
+                        *[F.xxhash64(F.lit(f"{i}{scope}"), *cols).alias(f"_g{i}") for i in range(2)])
+
+    def values(of: DataFrame) -> DataFrame:
+        grouped = of.select("_row", F.array(*[F.col(m).cast("double") for m in metrics]).alias("_m"),
+                            F.inline(F.array(*[peers(s) for s in scopes])))
+        return grouped.select("_row", "_g0", "_g1", "_s", F.posexplode("_m").alias("_m", "_v")) \
+                      .where(F.col("_v").isNotNull()) \
+                      .select("_row", "_g0", "_g1", (F.col("_s") + F.col("_m")).alias("_m"), "_v")
+
+    group = ["_g0", "_g1", "_m"]
+    sample = rows.where(F.pmod(F.xxhash64("_row"), F.lit(rows_per_bin)) == 0)
+    edges = values(sample).groupBy(*group).agg(F.array_sort(F.collect_set("_v")).alias("_edges"))
+    at_edge = F.array_contains("_edges", F.col("_v"))
+    place = 2 * F.size(F.filter("_edges", lambda e: e < F.col("_v"))) + at_edge.cast("int")
+    binned = values(rows).join(F.broadcast(edges), group, "left") \
+                         .withColumn("_bin", F.when(F.col("_edges").isNull(), 0).otherwise(place))
+
+    in_order = Window.partitionBy(*group).orderBy("_bin")
+    bins = binned.where(F.col("_edges").isNotNull()).groupBy(*group, "_bin").agg(F.count("*").alias("_held")) \
+        .withColumn("_before", F.coalesce(F.sum("_held").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
+        .withColumn("_all", F.sum("_held").over(Window.partitionBy(*group)))
+
+    # All rows of an edge's own bin are alike, so they needn't meet.
+    alike = F.col("_bin") % 2 == 1
+    binned = binned.select("_row", *group, "_v", "_bin",
+                           F.when(alike, F.pmod("_row", F.lit(LOOKUP_PARTS))).otherwise(0).alias("_part"))
+    by_value = Window.partitionBy(*group, "_bin", "_part").orderBy("_v")
+    ranked = binned.select(
+        "_row", *group, "_bin", (F.rank().over(by_value) - 1).alias("_below"),
+        F.count("*").over(by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_le"),
+        F.count("*").over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"))
+    before = F.coalesce("_before", F.lit(0))
+    pct = average_rank_pct(before + F.when(alike, 0).otherwise(F.col("_below")),
+                           before + F.when(alike, F.col("_held")).otherwise(F.col("_le")),
+                           F.coalesce("_all", "_n"))
+    # Moved before they are gathered: rows of twenty columns with one value each would be far larger.
+    found = ranked.join(F.broadcast(bins), [*group, "_bin"], "left").select("_row", "_m", pct.alias("_pct")) \
+                  .repartition("_row")
+    wide = found.groupBy("_row").agg(*[
+        F.max(F.when(F.col("_m") == i * len(metrics) + j, F.col("_pct"))).alias(f"{s}__{m}")
+        for i, s in enumerate(scopes) for j, m in enumerate(metrics)])
+    return rows.join(wide, "_row", "left").drop("_row")
+
+
+def stacked(scopes: Sequence[str] = tuple(SCOPES), metrics: Sequence[str] = METRIC_NAMES) -> Column:
+    """Generates a row for each scope and metric from those of ``ranked_under``: ``kpi_name``,
+    ``kpi_value``, ``kpi_pct`` and ``pct_scope``."""
+    return F.inline(F.array(*[
+        F.struct(F.lit(m).alias("kpi_name"), F.col(m).cast("double").alias("kpi_value"),
+                 F.col(f"{s}__{m}").alias("kpi_pct"), F.lit(s).alias("pct_scope"))
+        for s in scopes for m in metrics]))
+
+
 def percentiles_long(scored_or_clean: DataFrame, scopes: Sequence[str] = (DEFAULT_SCOPE,),
                      metrics: Sequence[str] = METRIC_NAMES,
                      scope_defs: Mapping[str, Sequence[str]] = SCOPES,
-                     keep_key: bool = False, counts: DataFrame | None = None) -> DataFrame:
+                     counts: DataFrame | None = None, rows_per_bin: int = ROWS_PER_BIN) -> DataFrame:
     """One row per input row, metric and scope: value, percentile among the scope's peers.
 
-    Input: cleaned rows with surrogate ids. All scopes are ranked in one pass: each
-    row is tagged with its peer group under every scope, and the rank statistics run
-    once over (scope, group, metric). NULL values are kept with a NULL percentile.
+    Input: cleaned rows with surrogate ids. All scopes are ranked in one pass. NULL values are kept
+    with a NULL percentile.
 
     With ``counts`` (see ``value_counts``) the rows are ranked among the rows counted there, so
     that a few rows can be looked up without ranking all.
     """
-    for s in scopes:
-        scope_columns(s, scope_defs)
-    group_union: list[str] = []
-    for s in scopes:
-        for c in scope_defs[s]:
-            if c not in group_union:
-                group_union.append(c)
-    carry = list(dict.fromkeys(
-        ["player_team_season_id", "player_id", "team_id", "league", "season",
-         "position_bucket", "minutes", *group_union, *(KEY if keep_key else ())]))
-    long = _metric_long(scored_or_clean, carry, metrics)
-    dtypes = dict(scored_or_clean.dtypes)
+    if counts is not None:
+        return _looked_up(scored_or_clean, scopes, metrics, scope_defs, counts)
+    peers = [c for s in scopes for c in scope_columns(s, scope_defs)]
+    rows = scored_or_clean.select(*dict.fromkeys([*LONG_ROWS, *peers, *metrics]))
+    return ranked_under(rows, scopes, metrics, scope_defs, rows_per_bin).select(*LONG_ROWS, stacked(scopes, metrics))
+
+
+def _looked_up(rows: DataFrame, scopes: Sequence[str], metrics: Sequence[str],
+               scope_defs: Mapping[str, Sequence[str]], counts: DataFrame) -> DataFrame:
+    """Long percentiles of ``rows`` among the rows in ``counts``."""
+    group_union = list(dict.fromkeys(c for s in scopes for c in scope_columns(s, scope_defs)))
+    carry = list(dict.fromkeys([*LONG_ROWS, *group_union]))
+    dtypes = dict(rows.dtypes)
     tags = F.explode(F.array(*[
         F.struct(F.lit(s).alias("pct_scope"),
                  *[(F.col(c) if c in scope_defs[s] else F.lit(None).cast(dtypes[c])).alias(f"_g_{c}")
                    for c in group_union])
         for s in scopes]))
 
-    def tagged(rows: DataFrame) -> DataFrame:
-        return rows.select("*", tags.alias("_scope")).select(*rows.columns, "_scope.*")
+    def tagged(of: DataFrame) -> DataFrame:
+        return of.select("*", tags.alias("_scope")).select(*of.columns, "_scope.*")
 
     group_cols = ["pct_scope", *[f"_g_{c}" for c in group_union], "kpi_name"]
-    ranked = attach_rank_pct(tagged(long), group_cols, "kpi_value", "kpi_pct",
-                             None if counts is None else tagged(counts))
-    out = list(LONG_COLUMNS) + ([c for c in KEY if c not in LONG_COLUMNS] if keep_key else [])
-    return ranked.select(*out)
+    ranked = attach_rank_pct(tagged(_metric_long(rows, carry, metrics)), group_cols, "kpi_value", "kpi_pct",
+                             tagged(counts))
+    return ranked.select(*LONG_COLUMNS)
 
 
 def fact_percentiles(clean_with_ids: DataFrame, scopes: Sequence[str] = tuple(SCOPES),
@@ -199,18 +272,12 @@ def pivot_metric_pcts(long: DataFrame, by: Sequence[str], metrics: Sequence[str]
 
 def percentiles_wide(clean_with_ids: DataFrame, metrics: Sequence[str] = METRIC_NAMES,
                      scope: str = DEFAULT_SCOPE,
-                     scope_defs: Mapping[str, Sequence[str]] = SCOPES,
-                     key: Sequence[str] = KEY, prefix: str = "pct_") -> DataFrame:
-    """The input with ``pct_<metric>`` added for every metric under one scope.
-
-    ``key`` must identify input rows (the natural key does for cleaned rows).
-    """
-    long = percentiles_long(clean_with_ids, (scope,), metrics, scope_defs, keep_key=True)
-    wide = pivot_metric_pcts(long, key, metrics, prefix)
-    left, right = clean_with_ids.alias("row"), wide.alias("pct")
-    joined = left.join(right, null_safe_join_condition(left, right, key), "left")
-    return joined.select(*[F.col(f"row.{c}") for c in clean_with_ids.columns],
-                         *[F.col(f"pct.{prefix}{m}") for m in metrics])
+                     scope_defs: Mapping[str, Sequence[str]] = SCOPES, prefix: str = "pct_",
+                     rows_per_bin: int = ROWS_PER_BIN) -> DataFrame:
+    """The input with ``pct_<metric>`` added for every metric under one scope."""
+    ranked = ranked_under(clean_with_ids, (scope,), metrics, scope_defs, rows_per_bin)
+    return ranked.select(*clean_with_ids.columns,
+                         *[F.col(f"{scope}__{m}").alias(f"{prefix}{m}") for m in metrics])
 
 
 def pivot_percentiles(fact: DataFrame, scope: str = "multi_league_season",

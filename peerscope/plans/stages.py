@@ -19,9 +19,11 @@ from peerscope.operators.clean import player_season_clean
 from peerscope.operators.ids import surrogate_ids
 from peerscope.operators.marts import dim_player
 from peerscope.operators.ranking import (
+    LONG_ROWS,
     attach_scope,
     fact_percentiles,
     percentiles_wide,
+    ranked_under,
 )
 from peerscope.operators.roles import (
     RoleSpec,
@@ -31,7 +33,7 @@ from peerscope.operators.roles import (
     score_column,
     score_roles,
 )
-from peerscope.preset import DEFAULT_SCOPE, METRIC_NAMES, MIN_MINUTES, STAT_TABLES
+from peerscope.preset import DEFAULT_SCOPE, METRIC_NAMES, MIN_MINUTES, SCOPES, STAT_TABLES
 from peerscope.session import cut_lineage
 from peerscope.sources.stat_tables import (
     read_metric_aliases,
@@ -104,10 +106,17 @@ def player_season_scored(spark: SparkSession, root: str, config: RoleConfig | No
                          materialize: bool = True) -> DataFrame:
     """The scored stage table: clean + ids + default-scope percentiles + role scores."""
     config = config or role_config(spark, root)
-    scored = scored_from_clean(clean_with_ids(spark, root), config)
+    scored = scored_from_clean(clean_with_ids(spark, root, materialize=False), config)
     return cut_lineage(scored) if materialize else scored
 
 
+def ranked_in_all_scopes(scored: DataFrame, scope: str = DEFAULT_SCOPE) -> DataFrame:
+    """Ids, metrics and percentiles under all scopes (see ``ranked_under``) of scored rows. Those under
+    ``scope``, by which the rows were scored, aren't ranked again."""
+    known = [F.col(f"pct_{m}").alias(f"{scope}__{m}") for m in METRIC_NAMES]
+    return ranked_under(scored.select(*LONG_ROWS, *METRIC_NAMES, *known), [s for s in SCOPES if s != scope])
+
+
 def scored_for_scope(scored: DataFrame, clean_ids: DataFrame, scope: str) -> DataFrame:
     """Scored rows with the percentile columns of ``scope`` (scores unchanged)."""
     if scope == DEFAULT_SCOPE:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peerscope.operators.ranking import approx_percentiles_wide, percentiles_long
+from peerscope.operators.ranking import approx_percentiles_wide, percentiles_long, ranked_under
 from peerscope.operators.roles import RoleSpec, score_roles
 from peerscope.plans import jobs, stages
 from peerscope.preset import KEY, METRIC_NAMES
@@ -98,3 +99,13 @@ def test_approx_robust_scale_close(spark, medium):
     assert large.any()
     apart = (rows["exact"] - rows["approx"]).abs() / (1 + rows["exact"].abs())
     assert apart[large].max() < 0.15 and apart[large].median() < 0.03
+
+
+def test_large_peer_groups_are_ranked_in_bins(spark):
+    """Groups cut into many bins, one value that most rows share, and missing values."""
+    rows = [(i, "ab"[i % 2], None if i % 11 == 0 else 0.0 if i % 3 else float(i * 37 % 101)) for i in range(3000)]
+    data = spark.createDataFrame(rows, "id int, g string, x double")
+    got = ranked_under(data, ("own", "all"), ("x",), {"own": ("g",), "all": ()}, rows_per_bin=40).toPandas()
+    assert sorted(got["id"]) == list(range(3000))
+    assert np.allclose(got["own__x"], got.groupby("g")["x"].rank(pct=True) * 100, equal_nan=True)
+    assert np.allclose(got["all__x"], got["x"].rank(pct=True) * 100, equal_nan=True)
