@@ -10,7 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from peerscope.operators import quality
-from peerscope.operators.marts import dim_player
+from peerscope.operators.marts import dim_player, fact_role_profile_card, role_profile_card
+from peerscope.operators.ranking import fact_percentiles, ranked_under
+from peerscope.operators.roles import unpivot_scores
 from peerscope.operators.shortlist import SHORTLIST_COLUMNS
 from peerscope.plans import jobs, stages
 from peerscope.preset import KEY, STAT_TABLES
@@ -172,3 +174,14 @@ def test_unlisted_roles_follow_by_id():
     got = [s.role_id for s in ordered_role_specs([spec("ZZ"), spec("PCF"), spec("AA"),
                                                   spec("BPCB")])]
     assert got == ["BPCB", "PCF", "AA", "ZZ"]
+
+
+def test_cards_from_wide_rows_hold_what_a_join_of_long_rows_gives(spark, small):
+    """Also where several rows share a grain id."""
+    specs = stages.role_config(spark, small).specs
+    scored = stages.player_season_scored(spark, small)
+    scored = scored.unionByName(scored.where(F.col("season") == "2425"))
+    wide = role_profile_card(scored, specs, ranked_under(scored))
+    long = fact_role_profile_card(unpivot_scores(scored, specs), fact_percentiles(scored))
+    assert wide.count() > 0
+    assert wide.exceptAll(long).isEmpty() and long.exceptAll(wide).isEmpty()
