@@ -128,16 +128,33 @@ def distinct_keys(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     return df.select(*key).distinct()
 
 
+def keys_by_table(standard: DataFrame, sides: Mapping[str, DataFrame],
+                  key: Sequence[str] = KEY) -> DataFrame:
+    """Every natural key of any table, with ``_standard`` (rows in ``standard``) and ``_rows`` (rows in
+    each side table, in the order of ``sides``).
+
+    The tables are stacked and grouped once, so keys of a large table are neither joined nor copied
+    to every task.
+    """
+    tables = [standard, *sides.values()]
+    stacked = _stack([df.select(*key, F.lit(i).alias("_table")) for i, df in enumerate(tables)])
+    counted = stacked.groupBy(*key).agg(
+        *[F.count_if(F.col("_table") == i).alias(f"_n{i}") for i in range(len(tables))])
+    return counted.select(*key, F.col("_n0").alias("_standard"),
+                          F.array(*[F.col(f"_n{i}") for i in range(1, len(tables))]).alias("_rows"))
+
+
+def _orphans(keys: DataFrame, names: Sequence[str], key: Sequence[str] = KEY) -> DataFrame:
+    held = F.array(*[F.struct(F.lit(n).alias("stat_type"), F.col("_rows")[i].alias("rows"))
+                     for i, n in enumerate(names)])
+    return keys.where(F.col("_standard") == 0).select(*key, F.inline(held)) \
+               .where(F.col("rows") > 0).select("stat_type", *key, "rows")
+
+
 def orphan_side_rows(standard: DataFrame, sides: Mapping[str, DataFrame],
                      key: Sequence[str] = KEY) -> DataFrame:
     """Side-table keys with no row in ``standard`` (the merge drops them), with row counts."""
-    std = distinct_keys(standard, key)
-    parts = []
-    for name, df in sides.items():
-        counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
-        orphans = counted.join(std, null_safe_join_condition(counted, std, key), "left_anti")
-        parts.append(orphans.select(F.lit(name).alias("stat_type"), *key, "rows"))
-    return _stack(parts)
+    return _orphans(keys_by_table(standard, sides, key), list(sides), key)
 
 
 def side_table_coverage(standard: DataFrame, sides: Mapping[str, DataFrame],
