@@ -161,24 +161,18 @@ def side_table_coverage(standard: DataFrame, sides: Mapping[str, DataFrame],
                         key: Sequence[str] = KEY) -> DataFrame:
     """Per side table and standard league-season: the share of standard keys it holds.
 
-    The side tables' keys are stacked and matched to standard's keys in one join;
-    every (side table, league-season) pair appears, including zero coverage.
+    Every (side table, league-season) pair appears, including zero coverage.
     """
-    std = distinct_keys(standard, key)
-    side_keys = _stack([distinct_keys(df, key).withColumn("stat_type", F.lit(name))
-                        for name, df in sides.items()])
-    matched = std.join(side_keys, null_safe_join_condition(std, side_keys, key), "inner") \
-                 .groupBy(side_keys["stat_type"], std["league"], std["season"]) \
-                 .agg(F.count(F.lit(1)).alias("matched_keys"))
-    totals = std.groupBy("league", "season").agg(F.count(F.lit(1)).alias("standard_keys"))
-    names = F.explode(F.array(*[F.lit(n) for n in sides]))
-    frame = totals.select(names.alias("stat_type"), "league", "season", "standard_keys")
-    joined = frame.join(matched, ["stat_type", "league", "season"], "left")
-    matched_keys = F.coalesce(F.col("matched_keys"), F.lit(0)).cast("bigint")
-    return joined.select("stat_type", "league", "season", "standard_keys",
-                         matched_keys.alias("matched_keys"),
-                         (F.col("standard_keys") - matched_keys).alias("missing_keys"),
-                         (matched_keys / F.col("standard_keys")).alias("coverage"))
+    known = keys_by_table(standard, sides, key).where(F.col("_standard") > 0)
+    totals = known.groupBy("league", "season").agg(
+        F.count(F.lit(1)).alias("standard_keys"),
+        *[F.count_if(F.col("_rows")[i] > 0).alias(f"_matched{i}") for i in range(len(sides))])
+    per_table = F.array(*[F.struct(F.lit(n).alias("stat_type"), F.col(f"_matched{i}").alias("matched_keys"))
+                          for i, n in enumerate(sides)])
+    return totals.select("league", "season", "standard_keys", F.inline(per_table)).select(
+        "stat_type", "league", "season", "standard_keys", "matched_keys",
+        (F.col("standard_keys") - F.col("matched_keys")).alias("missing_keys"),
+        (F.col("matched_keys") / F.col("standard_keys")).alias("coverage"))
 
 
 def whole_number_text(c: str) -> Column:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerscope.operators.movement import league_move_effects, shortlist_changes
-from peerscope.operators.quality import dropped_column_report, reconcile_orphan_names
+from peerscope.operators.quality import (
+    dropped_column_report, orphan_side_rows, reconcile_orphan_names, side_table_coverage)
 from peerscope.operators.roles import RoleSpec, score_breakdown
 from peerscope.plans import jobs
 from peerscope.plans.refresh import Selection, run_refresh
@@ -52,6 +53,20 @@ def test_orphans_are_matched_on_the_words_of_their_names(spark):
                    "Lopéz Ana": (0, None, None), " ": (0, None, None), "kim Ko": (1, "Kim", False)}
 
 
+def test_keys_of_all_tables_are_compared_without_copying_them_to_every_task(spark):
+    def keys(*players):
+        return spark.createDataFrame([("L", None, "T", p, None, None) for p in players], KEY_SCHEMA)
+
+    standard, sides = keys("a", "a", "b"), {"one": keys("a", "c", "c"), "two": keys("c", "b", "a")}
+    orphans, coverage = orphan_side_rows(standard, sides), side_table_coverage(standard, sides)
+    assert {(r.stat_type, r.season, r.player, r.rows) for r in orphans.collect()} == {
+        ("one", None, "c", 2), ("two", None, "c", 1)}
+    assert {tuple(r) for r in coverage.collect()} == {("one", "L", None, 2, 1, 1, 0.5), ("two", "L", None, 2, 2, 0, 1.0)}
+    for report in (orphans, coverage):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "BroadcastExchange" not in plan
+
+
 def test_contributions_add_up_to_the_score(spark):
     role = _role([("a", 1.0), ("b_neg", 2.0), ("a", 1.0), ("unknown", 5.0)], ["b_neg"])
     df = spark.createDataFrame([("x", 80.0, 30.0, 75.0), ("unscored", 1.0, 1.0, None)],
