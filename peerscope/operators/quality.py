@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from peerscope.functions.columns import null_safe_join_condition, parse_decimal_text
 from peerscope.operators.conform import dedupe_latest_fetch, merge_bundle
 from peerscope.preset import COMBINED_LEAGUE, IDENTITY, KEY, SIDE_TABLE_REPEATS
+from peerscope.session import cut_lineage
 
 
 def _stack(parts: Sequence[DataFrame]) -> DataFrame:
@@ -124,10 +125,6 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _stack(parts)
 
 
-def distinct_keys(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    return df.select(*key).distinct()
-
-
 def keys_by_table(standard: DataFrame, sides: Mapping[str, DataFrame],
                   key: Sequence[str] = KEY) -> DataFrame:
     """Every natural key of any table, with ``_standard`` (rows in ``standard``) and ``_rows`` (rows in
@@ -288,7 +285,10 @@ def reconcile_orphan_names(standard: DataFrame, sides: Mapping[str, DataFrame])
     lacks a row under the matched key.
     """
     fields = [c for c in KEY if c != "player"]
-    orphans = orphan_side_rows(standard, sides).select("stat_type", *KEY)
+    keys = cut_lineage(keys_by_table(standard, sides))
+    orphans = _orphans(keys, list(sides)).select("stat_type", *KEY)
+    lacking = F.array_compact(F.array(*[F.when(F.col("_rows")[i] == 0, F.lit(n)) for i, n in enumerate(sides)]))
+    known = keys.where(F.col("_standard") > 0).select(*KEY, lacking.alias("lacking"))
     longest = F.array_max(F.transform("_words", lambda w: F.struct(F.length(w), w.alias("w"))))["w"]
 
     def by_word(df: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
@@ -301,7 +301,7 @@ def reconcile_orphan_names(standard: DataFrame, sides: Mapping[str, DataFrame])
                 named.select(*ids, words, F.explode("_words").alias(f"{prefix}word")))
 
     orphan_longest, orphan_each = by_word(orphans, "o_")
-    known_longest, known_each = by_word(distinct_keys(standard), "k_")
+    known_longest, known_each = by_word(known, "k_")
     same = F.col("o_word") == F.col("k_word")
     for c in fields:
         same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"k_{c}"))
@@ -312,20 +312,13 @@ def reconcile_orphan_names(standard: DataFrame, sides: Mapping[str, DataFrame])
     pairs = orphan_longest.join(known_each, same & contained("o_words", "k_words")).unionByName(
         orphan_each.join(known_longest, same & contained("k_words", "o_words")))
     orphan_key = [F.col(f"o_{c}").alias(c) for c in orphans.columns]
-    matches = pairs.select(*orphan_key, F.col("k_player").alias("_match")).distinct() \
-                   .groupBy(*orphans.columns) \
+    gap = F.array_contains("k_lacking", F.col("o_stat_type"))
+    matches = pairs.select(*orphan_key, F.struct(F.col("k_player").alias("player"), gap.alias("gap")).alias("_match")) \
+                   .distinct().groupBy(*orphans.columns) \
                    .agg(F.count(F.lit(1)).alias("_matches"), F.min("_match").alias("_match"))
-    found = orphans.join(matches, null_safe_join_condition(orphans, matches, orphans.columns), "left") \
-                   .select(*[orphans[c] for c in orphans.columns],
-                           F.coalesce("_matches", F.lit(0)).cast("bigint").alias("candidates"),
-                           F.when(F.col("_matches") == 1, F.col("_match")).alias("matched_player"))
-    side_keys = _stack([distinct_keys(df).select(F.lit(name).alias("s_stat_type"),
-                                                 *[F.col(c).alias(f"s_{c}") for c in KEY])
-                        for name, df in sides.items()])
-    there = (F.col("stat_type") == F.col("s_stat_type")) & \
-        (F.col("matched_player") == F.col("s_player"))
-    for c in fields:
-        there = there & F.col(c).eqNullSafe(F.col(f"s_{c}"))
-    return found.join(side_keys, there, "left").select(
-        *found.columns,
-        F.when(F.col("matched_player").isNotNull(), F.col("s_stat_type").isNull()).alias("fills_gap"))
+    only = F.col("_matches") == 1
+    return orphans.join(matches, null_safe_join_condition(orphans, matches, orphans.columns), "left") \
+                  .select(*[orphans[c] for c in orphans.columns],
+                          F.coalesce("_matches", F.lit(0)).cast("bigint").alias("candidates"),
+                          F.when(only, F.col("_match.player")).alias("matched_player"),
+                          F.when(only, F.col("_match.gap")).alias("fills_gap"))
