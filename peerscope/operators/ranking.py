@@ -320,21 +320,29 @@ def percentile_thresholds(long: DataFrame, levels: Sequence[float] = (50.0, 75.0
                   .select(*group_cols, "kpi_name", "_lv.level", "_lv.value_at")
 
 
-def scope_percentile_spread(fact: DataFrame, scopes: Sequence[str] = tuple(SCOPES)) -> DataFrame:
-    """How far a row's percentile for each metric moves between scopes.
+def scope_percentile_spread(ranked: DataFrame, scopes: Sequence[str] = tuple(SCOPES),
+                            metrics: Sequence[str] = METRIC_NAMES) -> DataFrame:
+    """How far a row's percentile for each metric moves between scopes, from rows of ``ranked_under``.
 
     ``widest_scope`` has the greatest percentile, ties to the earlier scope in
-    ``scopes`` order.
+    ``scopes`` order. Rows that share a grain id count as one. Scopes are compared within each wide
+    row, so that no long rows are moved.
     """
-    order = F.create_map(*[x for i, s in enumerate(scopes) for x in (F.lit(s), F.lit(i))])
-    rows = fact.where(F.col("kpi_value").isNotNull())
-    best = F.min(F.struct((-F.col("kpi_pct")).alias("neg"), order[F.col("pct_scope")].alias("o"),
-                          F.col("pct_scope").alias("s")))
-    grouped = rows.groupBy("player_team_season_id", "kpi_name").agg(
-        F.min("kpi_pct").alias("pct_min"), F.max("kpi_pct").alias("pct_max"), best.alias("_b"))
-    return grouped.select("player_team_season_id", "kpi_name", "pct_min", "pct_max",
-                          (F.col("pct_max") - F.col("pct_min")).alias("spread"),
-                          F.col("_b.s").alias("widest_scope"))
+    aggs = []
+    for m in metrics:
+        pcts = [F.col(f"{s}__{m}") for s in scopes]
+        # One scope alone has nothing to be compared with.
+        least, most = (f(*pcts) if len(pcts) > 1 else pcts[0] for f in (F.least, F.greatest))
+        widest = F.struct((-most).alias("neg"), F.array_position(F.array(*pcts), most).cast("int").alias("o"))
+        aggs += [F.min(least).alias(f"_l_{m}"), F.min(F.when(most.isNotNull(), widest)).alias(f"_w_{m}")]
+    names = F.array(*[F.lit(s) for s in scopes])
+    spreads = F.inline(F.array(*[
+        F.struct(F.lit(m).alias("kpi_name"), F.col(f"_l_{m}").alias("pct_min"), (-F.col(f"_w_{m}.neg")).alias("pct_max"),
+                 F.col(f"_w_{m}.o").alias("_o")) for m in metrics]))
+    return ranked.groupBy("player_team_season_id").agg(*aggs).select("player_team_season_id", spreads) \
+                 .where(F.col("pct_min").isNotNull()) \
+                 .select("player_team_season_id", "kpi_name", "pct_min", "pct_max",
+                         (F.col("pct_max") - F.col("pct_min")).alias("spread"), names[F.col("_o") - 1].alias("widest_scope"))
 
 
 def season_over_season_change(scored: DataFrame, metrics: Sequence[str] = METRIC_NAMES) -> DataFrame:

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peerscope.operators.ranking import approx_percentiles_wide, percentiles_long, ranked_under
+from peerscope.operators.ranking import (
+    approx_percentiles_wide, percentiles_long, ranked_under, scope_percentile_spread)
 from peerscope.operators.roles import RoleSpec, score_roles
 from peerscope.plans import jobs, stages
 from peerscope.preset import KEY, METRIC_NAMES
@@ -109,3 +110,16 @@ def test_large_peer_groups_are_ranked_in_bins(spark):
     assert sorted(got["id"]) == list(range(3000))
     assert np.allclose(got["own__x"], got.groupby("g")["x"].rank(pct=True) * 100, equal_nan=True)
     assert np.allclose(got["all__x"], got["x"].rank(pct=True) * 100, equal_nan=True)
+
+
+def test_scope_spread_compares_scopes_within_wide_rows(spark):
+    """Rows that share an id count as one, equal percentiles name the earlier scope, and missing
+    values give no row. Twenty-fold long rows are made only after rows were gathered by id."""
+    rows = [("a", 10.0, 30.0, None, None), ("a", 40.0, 20.0, None, None), ("b", 50.0, 50.0, 5.0, 7.0)]
+    wide = spark.createDataFrame(rows, "player_team_season_id string, own__x double, all__x double, "
+                                       "own__y double, all__y double")
+    out = scope_percentile_spread(wide, ("own", "all"), ("x", "y"))
+    assert sorted(map(tuple, out.collect())) == [
+        ("a", "x", 10.0, 40.0, 30.0, "own"), ("b", "x", 50.0, 50.0, 0.0, "own"), ("b", "y", 5.0, 7.0, 2.0, "all")]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # what comes first in a plan runs last
