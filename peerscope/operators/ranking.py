@@ -288,7 +288,7 @@ def pivot_percentiles(fact: DataFrame, scope: str = "multi_league_season",
     return pivot_metric_pcts(rows, ["player_team_season_id"], metrics)
 
 
-def attach_scope(scored: DataFrame, fact: DataFrame, scope: str,
+def attach_scope(scored: DataFrame, fact: DataFrame | None, scope: str,
                  metrics: Sequence[str] = METRIC_NAMES,
                  default_scope: str = DEFAULT_SCOPE) -> DataFrame:
     """Swap the percentile columns of scored rows for another scope's.
@@ -296,12 +296,20 @@ def attach_scope(scored: DataFrame, fact: DataFrame, scope: str,
     The default scope returns the input unchanged. Otherwise every ``pct_<metric>`` is
     replaced from ``pivot_percentiles`` (left join on the grain id; a missing grain id
     gives NULL) and ``pct_scope_default`` is dropped. Scores are not recomputed.
+
+    Without ``fact``, the long percentiles, the scored rows are ranked among themselves. That gives
+    what a fact of the same rows holds, but no long rows are made or joined.
     """
     scope_columns(scope)
     if scope == default_scope:
         return scored
     pct_cols = [f"pct_{m}" for m in metrics]
     base = scored.drop(*[c for c in pct_cols + ["pct_scope_default"] if c in scored.columns])
+    if fact is None:
+        ranked = percentiles_wide(base, metrics, scope)
+        # Rows that share a grain id share their greatest percentiles, as in the pivoted fact.
+        same = Window.partitionBy("player_team_season_id")
+        return ranked.select(*base.columns, *[F.max(c).over(same).alias(c) for c in pct_cols])
     wide = pivot_percentiles(fact, scope, metrics)
     return base.join(wide, "player_team_season_id", "left")
 

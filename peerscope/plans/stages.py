@@ -21,7 +21,6 @@ from peerscope.operators.marts import dim_player
 from peerscope.operators.ranking import (
     LONG_ROWS,
     attach_scope,
-    fact_percentiles,
     percentiles_wide,
     ranked_under,
 )
@@ -117,11 +116,9 @@ def ranked_in_all_scopes(scored: DataFrame, scope: str = DEFAULT_SCOPE) -> DataF
     return ranked_under(scored.select(*LONG_ROWS, *METRIC_NAMES, *known), [s for s in SCOPES if s != scope])
 
 
-def scored_for_scope(scored: DataFrame, clean_ids: DataFrame, scope: str) -> DataFrame:
+def scored_for_scope(scored: DataFrame, scope: str) -> DataFrame:
     """Scored rows with the percentile columns of ``scope`` (scores unchanged)."""
-    if scope == DEFAULT_SCOPE:
-        return scored
-    return attach_scope(scored, fact_percentiles(clean_ids, (scope,)), scope)
+    return attach_scope(scored, None, scope)
 
 
 def player_ages(scored: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerscope.operators.ranking import (
-    approx_percentiles_wide, percentiles_long, ranked_under, scope_percentile_spread)
+    approx_percentiles_wide, attach_scope, percentiles_long, ranked_under, scope_percentile_spread)
 from peerscope.operators.roles import RoleSpec, score_roles
 from peerscope.plans import jobs, stages
 from peerscope.preset import KEY, METRIC_NAMES
@@ -123,3 +123,17 @@ def test_scope_spread_compares_scopes_within_wide_rows(spark):
         ("a", "x", 10.0, 40.0, 30.0, "own"), ("b", "x", 50.0, 50.0, 0.0, "own"), ("b", "y", 5.0, 7.0, 2.0, "all")]
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Aggregate")  # what comes first in a plan runs last
+
+
+def test_another_scope_is_attached_without_long_rows(spark):
+    """Ranking scored rows themselves gives what their long percentiles hold, also where rows share an id."""
+    rows = [(f"id{i % 35}", "p", "t", "AB"[i % 2], str(i % 3), "CB", i, None if i % 7 == 0 else float(i * 37 % 11), -1.0)
+            for i in range(40)]
+    scored = spark.createDataFrame(rows, "player_team_season_id string, player_id string, team_id string, league string, "
+                                         "season string, position_bucket string, minutes int, x double, pct_x double")
+    scope = "league_multi_season"
+    long = percentiles_long(scored, (scope,), ("x",))
+    got, want = (sorted(map(tuple, attach_scope(scored, fact, scope, ("x",)).select("minutes", "x", "pct_x").collect()), key=lambda r: r[0])
+                 for fact in (None, long))
+    assert len(got) == 40 and [r[0] for r in got] == [r[0] for r in want]
+    assert all(a[2] == b[2] for a, b in zip(got, want, strict=True)) and any(r[2] is not None for r in got)
